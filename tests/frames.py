@@ -86,7 +86,7 @@ def compare(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-5) ->
 
 
 def spark_comparable(df):
-    """Project timestamps to epoch microseconds and dates to ISO text (Spark side)."""
+    """Project timestamps to epoch microseconds and dates to epoch days (Spark side)."""
     from pyspark.sql import functions as F
     from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -95,7 +95,7 @@ def spark_comparable(df):
         if isinstance(f.dataType, (TimestampType, TimestampNTZType)):
             cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
         elif isinstance(f.dataType, DateType):
-            cols.append(F.date_format(F.col(f.name), "yyyy-MM-dd").alias(f.name))
+            cols.append(F.unix_date(F.col(f.name)).cast("bigint").alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols).toPandas()
@@ -111,7 +111,7 @@ def duckdb_comparable(con, sql: str):
         if t.startswith("TIMESTAMP"):
             parts.append(f"epoch_us({q}) AS {q}")
         elif t == "DATE":
-            parts.append(f"strftime({q}, '%Y-%m-%d') AS {q}")
+            parts.append(f"CAST({q} - DATE '1970-01-01' AS BIGINT) AS {q}")
         else:
             parts.append(q)
     return con.sql(f"SELECT {', '.join(parts)} FROM ({sql})").df()
