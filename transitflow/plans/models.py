@@ -63,6 +63,19 @@ def dedup_locations_by_feed(spark: SparkSession, root: str) -> DataFrame:
     return locations.dedup_locations_by_feed(tides)
 
 
+def incremental_vehicle_locations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the vehicle-position archive into the stored fact table day by day.
+
+    ``table`` defaults to a fresh folder under the checkpoint root; pass the
+    same folder again to resume or to merge newly arrived days.
+    """
+    from transitflow.operators.incremental import merge_archive
+    from transitflow.session import scratch_path
+
+    table = table or scratch_path(spark, "incremental-locations")
+    return merge_archive(spark, feed(spark, root, "vehicle_positions", with_row_id=True), table)
+
+
 def feed_summary(spark: SparkSession, root: str) -> DataFrame:
     return publish(summaries.feed_summary(_staged_positions(spark, root)), "feed_summary")
 
