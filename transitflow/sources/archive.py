@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.functions.columns import base64url_of
-from transitflow.schemas import FEED_TYPES, ddl_of
+from transitflow.schemas import FEED_TYPES, column_names, ddl_of
 
 
 def row_id(feed_type: str) -> Column:
@@ -44,7 +44,8 @@ def read_feed_archive(spark: SparkSession, path: str, feed_type: str, with_row_i
     """
     if feed_type not in FEED_TYPES:
         raise ValueError(f"unknown feed type {feed_type!r}; expected one of {FEED_TYPES}")
-    df = spark.read.schema(ddl_of(feed_type)).parquet(path)
+    # A folder tree yields the partition columns last; restore the declared order.
+    df = spark.read.schema(ddl_of(feed_type)).parquet(path).select(*column_names(feed_type))
     if with_row_id:
         df = df.withColumn("_uuid", row_id(feed_type))
     return df
