@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitflow.schemas import FEED_TYPES, ddl_of
+from transitflow.schemas import FEED_TYPES, column_names, ddl_of
 from transitflow.sources.archive import row_id
 
 
@@ -39,6 +39,8 @@ def stream_feed(
         df = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         df = reader.parquet(path)
+    # A folder tree yields the partition columns last; restore the declared order.
+    df = df.select(*column_names(feed_type))
     if with_row_id:
         df = df.withColumn("_uuid", row_id(feed_type))
     return df
