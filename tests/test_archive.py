@@ -98,7 +98,7 @@ def test_compaction_resumes_after_a_stop(spark, data_dir, tmp_root):
     rows = _positions(spark, data_dir)
     tmp_root = f"{tmp_root}/archive"
     rows.repartition(4).write.partitionBy("date", "base64url").parquet(tmp_root)
-    staged = f"{tmp_root}/_compaction/staged"
+    staged = f"{tmp_root}/_compaction/staged-stopped-run"
     read_feed_archive(spark, tmp_root, "vehicle_positions").write.partitionBy("date", "base64url").parquet(staged)
     fs = FileSystem(spark, tmp_root)
     # Simulate a stop half-way through one swap: the live folder was moved aside.

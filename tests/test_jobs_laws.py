@@ -128,3 +128,20 @@ def test_contract_check_counts_planted_violations(spark):
     assert got["stop_sequence_start"] == 1
     assert got["stop_sequence_gaps"] == 1
     assert got["gps_quality_values"] == 0 and got["scheduled_sequence_increasing"] == 0
+
+
+def test_prediction_upsert_in_two_steps_equals_one(spark, root, tmp_root):
+    from transitflow.operators import trips
+    from transitflow.plans.analytics import upsert_versioned
+
+    tu = spark.read.parquet(f"{root}/trip_updates.parquet")
+    days = sorted(r.date for r in tu.select("date").distinct().collect())
+    early, late = tu.where(F.col("date") <= days[len(days) // 2]), tu.where(F.col("date") > days[len(days) // 2])
+    table = f"{tmp_root}/predictions"
+    # Newer snapshots first, older ones late: an old snapshot must never win.
+    upsert_versioned(spark, trips.latest_prediction_rows(late), table, trips.merge_prediction_rows)
+    merged = upsert_versioned(spark, trips.latest_prediction_rows(early), table, trips.merge_prediction_rows)
+    cols = ["base64url", "trip_id", "start_date", "stop_sequence", "feed_timestamp", "predictions"]
+    got = sorted(map(tuple, trips.present_predictions(merged).select(*cols).collect()), key=repr)
+    exp = sorted(map(tuple, trips.trip_latest_predictions(tu).select(*cols).collect()), key=repr)
+    assert got == exp

@@ -1,8 +1,8 @@
 """Compaction of a feed archive: fewer, larger files per partition, same rows.
 
-1. Stage: one Spark job rewrites the whole archive into
-   ``<root>/_compaction/staged`` (Spark's partition discovery skips folders
-   starting with ``_``), clustering rows by partition with a rebalance hint so
+1. Stage: one Spark job rewrites the whole archive into a fresh
+   ``<root>/_compaction/staged-<id>`` folder (Spark's partition discovery
+   skips folders starting with ``_``), clustering rows by partition with a rebalance hint so
    each partition gets few files while a hot partition is still split across
    tasks.  The job's ``_SUCCESS`` marker says the staged copy is complete.
 2. Swap: for each staged partition folder, the live folder is renamed into
@@ -10,7 +10,7 @@
    place.  Renames are metadata operations, one pair per partition.
 3. Restart: a complete staged copy is reused; swaps already done are skipped
    and a half-done swap (live folder moved away, staged not yet moved) is
-   finished.  An incomplete staged copy is rebuilt from scratch.
+   finished.  An incomplete staged copy is ignored and a new one is built.
 
 Replaced files are kept under ``_compaction/replaced`` for the operator to
 remove after checking the result; nothing from the input archive is deleted.
@@ -27,16 +27,26 @@ from transitflow.sources.archive import partition_row_counts, read_feed_archive
 from transitflow.sources.fs import FileSystem
 
 
+def _complete_staging(fs: FileSystem, work: str) -> str | None:
+    for name in sorted(fs.list_dirs(work)):
+        if name.startswith("staged-") and fs.exists(f"{work}/{name}/_SUCCESS"):
+            return f"{work}/{name}"
+    return None
+
+
 def compact_archive(spark: SparkSession, root: str, feed_type: str = "vehicle_positions") -> DataFrame:
     """Compact every (date, base64url) partition of the archive at ``root``; return rows per partition."""
+    import uuid
+
     root = root.rstrip("/")
     fs = FileSystem(spark, root)
     work = f"{root}/_compaction"
-    staged = f"{work}/staged"
-    if not fs.exists(f"{staged}/_SUCCESS"):
-        if fs.exists(staged):
-            # Our own unfinished staging output from an interrupted run.
-            fs.delete(staged)
+    staged = _complete_staging(fs, work)
+    made_here = staged is None
+    if staged is None:
+        # A fresh folder per run; an unfinished copy from a stopped run is
+        # left untouched and simply not used.
+        staged = f"{work}/staged-{uuid.uuid4().hex}"
         rows = read_feed_archive(spark, root, feed_type)
         rows.hint("rebalance", "date", "base64url").write.partitionBy("date", "base64url").parquet(staged)
     for date_dir in fs.list_dirs(staged):
@@ -49,8 +59,11 @@ def compact_archive(spark: SparkSession, root: str, feed_type: str = "vehicle_po
                     raise OSError(f"could not move {live} aside")
             if not fs.rename(f"{staged}/{part}", live):
                 raise OSError(f"could not move compacted {part} into place")
-        fs.delete(f"{staged}/{date_dir}")
-    fs.delete(staged)
+    if made_here:
+        fs.delete(staged)
+    else:
+        # Mark the resumed copy as used up so a later run stages afresh.
+        fs.rename(f"{staged}/_SUCCESS", f"{staged}/_SWAPPED")
     return partition_row_counts(read_feed_archive(spark, root, feed_type))
 
 

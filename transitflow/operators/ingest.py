@@ -116,14 +116,20 @@ def partition_statuses(plan: DataFrame, files: DataFrame, sources: dict[str, Dat
 
     ``sources`` maps a feed type to its source archive rows.  A partition is
     skipped when stored, loaded when the source has rows for it (``rows`` is
-    their count), else failed.
+    their count), else failed.  Sources are semi-joined to the planned
+    partitions before counting, so on a partitioned archive dynamic partition
+    pruning limits the scan to the planned folders; the count needs no data
+    columns, so Parquet answers it from row-group metadata.
     """
     wanted = plan.select(*PARTITION).distinct()
     stored = stored_partitions(files).withColumn("_stored", F.lit(True))
     available = None
     for feed_type, rows in sources.items():
+        keys = wanted.where(F.col("feed_type") == feed_type).select("date", "base64url")
         counts = (
-            rows.groupBy("date", "base64url")
+            rows.select("date", "base64url")
+            .join(keys, ["date", "base64url"], "left_semi")
+            .groupBy("date", "base64url")
             .agg(F.count(F.lit(1)).alias("_source_rows"))
             .withColumn("feed_type", F.lit(feed_type))
         )

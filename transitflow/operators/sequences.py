@@ -26,6 +26,7 @@ def with_predecessor(
     carry: Sequence[str],
     bucket: Column,
     keep_keys: bool = False,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``_idx`` (1-based position in the group) and ``_prev_<c>`` for each carried column.
 
@@ -35,9 +36,21 @@ def with_predecessor(
     row; ``_has_prev`` tells that apart from a NULL value.  With
     ``keep_keys`` the internal group and bucket columns ``_g`` and ``_b`` are
     kept, so a following per-bucket step reuses the partitioning.
+
+    With ``dedupe`` the input may repeat rows; only distinct (group, order)
+    rows are kept.  Repeats are adjacent inside the bucket window, so they are
+    dropped there, on the partitioning the window needs anyway, instead of by
+    a separate ``distinct`` shuffle.  Columns outside ``group`` and ``order``
+    must then be functions of them.
     """
     keyed = rows.withColumn("_g", F.struct(*[F.col(c) for c in group])).withColumn("_b", bucket)
     local = Window.partitionBy("_g", "_b").orderBy(*order)
+    if dedupe:
+        same = [F.lag(F.col(c)).over(local).eqNullSafe(F.col(c)) for c in order]
+        repeat = F.row_number().over(local) > 1
+        for cond in same:
+            repeat = repeat & cond
+        keyed = keyed.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
     whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = [
         F.row_number().over(local).alias("_lidx"),

@@ -37,11 +37,15 @@ def vehicle_daily_distance(positions: DataFrame) -> DataFrame:
             "latitude",
             "longitude",
         )
-        .distinct()
     )
     group = ["base64url", "vehicle_id", "service_date"]
     ordered = with_predecessor(
-        points, group, ["timestamp", "latitude", "longitude"], ["latitude", "longitude"], hour_bucket("timestamp")
+        points,
+        group,
+        ["timestamp", "latitude", "longitude"],
+        ["latitude", "longitude"],
+        hour_bucket("timestamp"),
+        dedupe=True,
     )
     step = F.when(
         F.col("_has_prev"),
@@ -54,15 +58,14 @@ def vehicle_daily_distance(positions: DataFrame) -> DataFrame:
 
 def gps_jump_pings(positions: DataFrame, max_speed_mps: float = 50.0) -> DataFrame:
     """Points implying a jump faster than ``max_speed_mps`` from the vehicle's previous point."""
-    points = (
-        _located(positions).select("base64url", "vehicle_id", "timestamp", "latitude", "longitude").distinct()
-    )
+    points = _located(positions).select("base64url", "vehicle_id", "timestamp", "latitude", "longitude")
     ordered = with_predecessor(
         points,
         ["base64url", "vehicle_id"],
         ["timestamp", "latitude", "longitude"],
         ["timestamp", "latitude", "longitude"],
         hour_bucket("timestamp"),
+        dedupe=True,
     )
     dist = haversine_m(F.col("_prev_latitude"), F.col("_prev_longitude"), F.col("latitude"), F.col("longitude"))
     dt = F.col("timestamp") - F.col("_prev_timestamp")
@@ -84,13 +87,17 @@ def gps_jump_pings(positions: DataFrame, max_speed_mps: float = 50.0) -> DataFra
 
 def vehicle_service_sessions(positions: DataFrame, max_silence_s: int = 1800) -> DataFrame:
     """Periods of continuous reporting per vehicle, split by silences over ``max_silence_s``."""
-    times = (
-        positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-        .select("base64url", "vehicle_id", "timestamp")
-        .distinct()
+    times = positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "base64url", "vehicle_id", "timestamp"
     )
     ordered = with_predecessor(
-        times, ["base64url", "vehicle_id"], ["timestamp"], ["timestamp"], hour_bucket("timestamp"), keep_keys=True
+        times,
+        ["base64url", "vehicle_id"],
+        ["timestamp"],
+        ["timestamp"],
+        hour_bucket("timestamp"),
+        keep_keys=True,
+        dedupe=True,
     )
     starts = ~F.col("_has_prev") | (F.col("timestamp") - F.col("_prev_timestamp") > max_silence_s)
     sessions = with_run_ids(ordered, ["timestamp"], starts).groupBy("base64url", "vehicle_id", "_run").agg(
@@ -108,14 +115,12 @@ def vehicle_service_sessions(positions: DataFrame, max_silence_s: int = 1800) ->
 
 def vehicle_trip_segments(positions: DataFrame) -> DataFrame:
     """Maximal runs of one trip (or of no trip) in each vehicle's report history."""
-    pairs = (
-        positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-        .select("base64url", "vehicle_id", "timestamp", "trip_id")
-        .distinct()
+    pairs = positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "base64url", "vehicle_id", "timestamp", "trip_id"
     )
     order = ["timestamp", "trip_id"]
     ordered = with_predecessor(
-        pairs, ["base64url", "vehicle_id"], order, ["trip_id"], hour_bucket("timestamp"), keep_keys=True
+        pairs, ["base64url", "vehicle_id"], order, ["trip_id"], hour_bucket("timestamp"), keep_keys=True, dedupe=True
     )
     starts = ~F.col("_has_prev") | ~F.col("trip_id").eqNullSafe(F.col("_prev_trip_id"))
     segments = with_run_ids(ordered, order, starts).groupBy("base64url", "vehicle_id", "_run").agg(
@@ -191,13 +196,16 @@ def stop_headways(visits: DataFrame) -> DataFrame:
 
 def feed_fetch_gaps(positions: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Stretches longer than ``max_gap_s`` between consecutive fetches of a feed."""
-    fetches = (
-        positions.where(F.col("feed_url").isNotNull() & F.col("feed_timestamp").isNotNull())
-        .select("feed_url", "feed_timestamp")
-        .distinct()
+    fetches = positions.where(F.col("feed_url").isNotNull() & F.col("feed_timestamp").isNotNull()).select(
+        "feed_url", "feed_timestamp"
     )
     ordered = with_predecessor(
-        fetches, ["feed_url"], ["feed_timestamp"], ["feed_timestamp"], F.floor(F.col("feed_timestamp") / 86_400)
+        fetches,
+        ["feed_url"],
+        ["feed_timestamp"],
+        ["feed_timestamp"],
+        F.floor(F.col("feed_timestamp") / 86_400),
+        dedupe=True,
     )
     gap = F.col("feed_timestamp") - F.col("_prev_feed_timestamp")
     return ordered.where(F.col("_has_prev") & (gap > max_gap_s)).select(

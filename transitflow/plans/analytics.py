@@ -72,7 +72,7 @@ def quarantine_invalid_positions(spark: SparkSession, root: str, target: str | N
     target = target or scratch_path(spark, "quarantine")
     tagged = checks.tag_quarantine(_positions(spark, root))
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    tagged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(target)
     clean = spark.read.parquet(f"{target}/status=clean").drop("reason")
     quarantined = spark.read.parquet(f"{target}/status=quarantined")
     publish(clean, "clean_vehicle_positions")
@@ -101,34 +101,29 @@ def trip_cancellations_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_latest_predictions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Upsert all trip updates into the stored latest-prediction table and return it.
-
-    The stored table keeps the raw, mergeable form; each run merges the new
-    rows with what is stored (newest snapshot wins) into a fresh version and
-    returns its presented form.
+    """Upsert trip updates into a stored latest-prediction table and return it.
+
+    The stored table keeps the raw, mergeable form (epochs, ranking and
+    counts) in versions under ``table`` (a fresh folder under the checkpoint
+    root by default).  Each call merges the trip updates it is given with the
+    latest complete version, newest snapshot winning and counts adding up,
+    and writes the next version, so an interrupted merge leaves the previous
+    version readable.  Pass the same ``table`` with only new updates to keep
+    it current.
     """
-    raw = trips.latest_prediction_rows(_updates(spark, root))
-    merged = _merge_into(spark, raw, table, trips.merge_prediction_rows)
+    table = table or scratch_path(spark, "latest-predictions")
+    merged = upsert_versioned(spark, trips.latest_prediction_rows(_updates(spark, root)), table, trips.merge_prediction_rows)
     return trips.present_predictions(merged)
 
 
-def _merge_into(spark: SparkSession, updates: DataFrame, table: str | None, merge) -> DataFrame:
-    """Merge ``updates`` into a stored table folder, writing a new version.
-
-    Versions are written side by side under ``table`` and a reader takes the
-    latest complete one (a ``_SUCCESS`` marker is written last), so an
-    interrupted run leaves the previous version in place.
-    """
-    if table is None:
-        version = scratch_path(spark, "merged")
-        updates.write.mode("overwrite").parquet(version)
-        return spark.read.parquet(version)
+def upsert_versioned(spark: SparkSession, updates: DataFrame, table: str, merge) -> DataFrame:
+    """Merge ``updates`` into the latest version of ``table`` and write the next version."""
     from transitflow.sources.versions import latest_version, next_version
 
     current = latest_version(spark, table)
     merged = updates if current is None else merge(spark.read.parquet(current), updates)
     target = next_version(spark, table)
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
