@@ -26,7 +26,11 @@ def _located(positions: DataFrame) -> DataFrame:
 
 
 def vehicle_daily_distance(positions: DataFrame) -> DataFrame:
-    """Great-circle distance along each vehicle's distinct points per service day."""
+    """Great-circle distance along each vehicle's distinct points per service day.
+
+    Repeated points are dropped inside the bucketed window (positions rarely
+    repeat exactly, so a separate distinct shuffle would cost more).
+    """
     points = (
         _located(positions)
         .select(
@@ -87,17 +91,14 @@ def gps_jump_pings(positions: DataFrame, max_speed_mps: float = 50.0) -> DataFra
 
 def vehicle_service_sessions(positions: DataFrame, max_silence_s: int = 1800) -> DataFrame:
     """Periods of continuous reporting per vehicle, split by silences over ``max_silence_s``."""
-    times = positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "base64url", "vehicle_id", "timestamp"
+    # Report times repeat across many snapshots: pre-aggregate them map-side.
+    times = (
+        positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("base64url", "vehicle_id", "timestamp")
+        .distinct()
     )
     ordered = with_predecessor(
-        times,
-        ["base64url", "vehicle_id"],
-        ["timestamp"],
-        ["timestamp"],
-        hour_bucket("timestamp"),
-        keep_keys=True,
-        dedupe=True,
+        times, ["base64url", "vehicle_id"], ["timestamp"], ["timestamp"], hour_bucket("timestamp"), keep_keys=True
     )
     starts = ~F.col("_has_prev") | (F.col("timestamp") - F.col("_prev_timestamp") > max_silence_s)
     sessions = with_run_ids(ordered, ["timestamp"], starts).groupBy("base64url", "vehicle_id", "_run").agg(
@@ -115,12 +116,15 @@ def vehicle_service_sessions(positions: DataFrame, max_silence_s: int = 1800) ->
 
 def vehicle_trip_segments(positions: DataFrame) -> DataFrame:
     """Maximal runs of one trip (or of no trip) in each vehicle's report history."""
-    pairs = positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "base64url", "vehicle_id", "timestamp", "trip_id"
+    # (time, trip) pairs repeat across snapshots: pre-aggregate them map-side.
+    pairs = (
+        positions.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("base64url", "vehicle_id", "timestamp", "trip_id")
+        .distinct()
     )
     order = ["timestamp", "trip_id"]
     ordered = with_predecessor(
-        pairs, ["base64url", "vehicle_id"], order, ["trip_id"], hour_bucket("timestamp"), keep_keys=True, dedupe=True
+        pairs, ["base64url", "vehicle_id"], order, ["trip_id"], hour_bucket("timestamp"), keep_keys=True
     )
     starts = ~F.col("_has_prev") | ~F.col("trip_id").eqNullSafe(F.col("_prev_trip_id"))
     segments = with_run_ids(ordered, order, starts).groupBy("base64url", "vehicle_id", "_run").agg(
@@ -196,16 +200,14 @@ def stop_headways(visits: DataFrame) -> DataFrame:
 
 def feed_fetch_gaps(positions: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Stretches longer than ``max_gap_s`` between consecutive fetches of a feed."""
-    fetches = positions.where(F.col("feed_url").isNotNull() & F.col("feed_timestamp").isNotNull()).select(
-        "feed_url", "feed_timestamp"
+    # Every row of a snapshot shares its fetch time: collapse them map-side.
+    fetches = (
+        positions.where(F.col("feed_url").isNotNull() & F.col("feed_timestamp").isNotNull())
+        .select("feed_url", "feed_timestamp")
+        .distinct()
     )
     ordered = with_predecessor(
-        fetches,
-        ["feed_url"],
-        ["feed_timestamp"],
-        ["feed_timestamp"],
-        F.floor(F.col("feed_timestamp") / 86_400),
-        dedupe=True,
+        fetches, ["feed_url"], ["feed_timestamp"], ["feed_timestamp"], F.floor(F.col("feed_timestamp") / 86_400)
     )
     gap = F.col("feed_timestamp") - F.col("_prev_feed_timestamp")
     return ordered.where(F.col("_has_prev") & (gap > max_gap_s)).select(
