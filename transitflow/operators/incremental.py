@@ -108,6 +108,7 @@ def merge_archive(spark: SparkSession, archive: DataFrame, table: str, days_per_
 
 
 def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored fact table built by the merges, TIDES columns only."""
     stored = _stored(spark, table)
     if stored is None:
         raise ValueError(f"nothing merged into {table} yet")

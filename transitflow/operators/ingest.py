@@ -103,6 +103,7 @@ def archive_inventory(files: DataFrame) -> DataFrame:
 
 
 def stored_partitions(files: DataFrame) -> DataFrame:
+    """(feed_type, date, base64url) of partitions whose folder holds a Parquet file."""
     return archive_inventory(files).where("stored").select(*PARTITION)
 
 

@@ -98,12 +98,15 @@ def staged_vehicle_positions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def staged_trip_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Read and stage a trip-update archive in one step."""
     return stage_trip_updates(read_feed_archive(spark, path, "trip_updates", with_row_id=True))
 
 
 def staged_service_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Read and stage a service-alert archive in one step."""
     return stage_service_alerts(read_feed_archive(spark, path, "service_alerts", with_row_id=True))
 
 
 def staged_available_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """Read the inventory table and stage it in one step."""
     return stage_available_feeds(read_table(spark, path, "feed_inventory"))

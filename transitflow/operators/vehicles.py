@@ -246,6 +246,7 @@ def latest_state_rows(positions: DataFrame) -> DataFrame:
 
 
 def present_latest_state(raw: DataFrame) -> DataFrame:
+    """Latest-state rows shown with UTC instants and the published column names."""
     return raw.select(
         "base64url",
         "vehicle_id",

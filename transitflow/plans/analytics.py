@@ -25,38 +25,47 @@ def _alerts(spark: SparkSession, root: str) -> DataFrame:
 # Feed-level quality and volume reports.
 
 def trip_updates_feed_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume, snapshots, coverage and mean delay per trip-update feed."""
     return summaries.trip_updates_feed_summary(_updates(spark, root))
 
 
 def duplicate_rate_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Key repeats and exact row copies per vehicle-position feed and day."""
     return summaries.duplicate_rate_by_feed(_positions(spark, root))
 
 
 def feed_daily_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Lag of vehicle report times behind fetch times per feed and day."""
     return summaries.feed_daily_staleness(_positions(spark, root))
 
 
 def occupancy_by_route_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of reported occupancy status per feed, route and hour."""
     return summaries.occupancy_by_route_hour(_positions(spark, root))
 
 
 def approx_feed_day_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct vehicles, routes and trips per feed and day."""
     return summaries.approx_feed_day_distinct_counts(_positions(spark, root))
 
 
 def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile moving speed per feed, route and hour."""
     return summaries.approx_speed_quantiles(_positions(spark, root))
 
 
 def heavy_vehicle_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vehicle ids with most rows, exposing placeholder ids and skew."""
     return summaries.heavy_vehicle_ids(_positions(spark, root))
 
 
 def vehicle_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle ids reported by more than one feed."""
     return summaries.vehicle_id_collisions(_positions(spark, root))
 
 
 def check_location_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the TIDES vehicle_locations rules over all mapped positions."""
     staged = staging.stage_vehicle_positions(feed(spark, root, "vehicle_positions", with_row_id=True))
     return checks.check_location_contract(locations.to_vehicle_locations(staged))
 
@@ -81,6 +90,7 @@ def quarantine_invalid_positions(spark: SparkSession, root: str, target: str | N
 
 
 def trip_coverage_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Trips seen in positions versus trip updates per agency, system and service day."""
     return reconcile.trip_coverage_reconciliation(
         _positions(spark, root), _updates(spark, root), catalog_table(spark, root, "feed_inventory")
     )
@@ -89,14 +99,17 @@ def trip_coverage_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # Trip updates.
 
 def route_delay_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Delay statistics over each stop's final prediction per feed, route and service day."""
     return trips.route_delay_daily(_updates(spark, root))
 
 
 def approx_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 final arrival delay per feed, route and service day."""
     return trips.approx_delay_percentiles(_updates(spark, root))
 
 
 def trip_cancellations_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled and added trips and skipped stops per feed, route and service day."""
     return trips.trip_cancellations_daily(_updates(spark, root))
 
 
@@ -130,18 +143,22 @@ def upsert_versioned(spark: SparkSession, updates: DataFrame, table: str, merge)
 # Service alerts.
 
 def alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """One record per service alert: publication span, snapshots, entities, period, header."""
     return alerts.alert_history(_alerts(spark, root))
 
 
 def active_alerts_by_route_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct alerts active per route and day over the archived span."""
     return alerts.active_alerts_by_route_day(_alerts(spark, root))
 
 
 def alert_effects_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct alerts and rows per alert feed, day and effect."""
     return alerts.alert_effects_daily(_alerts(spark, root))
 
 
 def positions_under_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Pings and vehicles on a route while a route-level alert of its agency was active."""
     return alerts.positions_under_alerts(
         _alerts(spark, root),
         feed(spark, root, "vehicle_positions", with_row_id=True),
@@ -152,34 +169,42 @@ def positions_under_alerts(spark: SparkSession, root: str) -> DataFrame:
 # Vehicle and stop sequences.
 
 def vehicle_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Most recent usable report of every vehicle of every feed."""
     return vehicles.vehicle_latest_state(_positions(spark, root))
 
 
 def vehicle_daily_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance travelled per vehicle, feed and service day."""
     return vehicles.vehicle_daily_distance(_positions(spark, root))
 
 
 def gps_jump_pings(spark: SparkSession, root: str) -> DataFrame:
+    """Positions implying a jump faster than 50 m/s from the previous one."""
     return vehicles.gps_jump_pings(_positions(spark, root))
 
 
 def vehicle_trip_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of one trip (or none) in each vehicle's report history."""
     return vehicles.vehicle_trip_segments(_positions(spark, root))
 
 
 def vehicle_service_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of continuous reporting per vehicle, split by 30-minute silences."""
     return vehicles.vehicle_service_sessions(_positions(spark, root))
 
 
 def stop_visits(spark: SparkSession, root: str) -> DataFrame:
+    """First and last sighting, dwell and pings of each vehicle and trip stopped at each stop."""
     return vehicles.stop_visits(_positions(spark, root))
 
 
 def stop_headways(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and headways per stop and day from the observed stop visits."""
     return vehicles.stop_headways(vehicles.stop_visits(_positions(spark, root)))
 
 
 def feed_fetch_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Outages longer than five minutes between consecutive fetches of a feed."""
     return vehicles.feed_fetch_gaps(_positions(spark, root))
 
 

@@ -20,34 +20,42 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_agencies(spark: SparkSession, root: str) -> DataFrame:
+    """Agencies and named systems with name, feed count and date range."""
     return catalog.list_agencies(_inventory(spark, root))
 
 
 def catalog_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """The current (last listed) feed of every agency, system and feed type."""
     return catalog.catalog_feeds(_inventory(spark, root))
 
 
 def feed_url_history(spark: SparkSession, root: str) -> DataFrame:
+    """The sequence of URLs listed for each feed slot, current one marked."""
     return catalog.feed_url_history(_inventory(spark, root))
 
 
 def select_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Download requests resolved to current feeds and date windows, with failure statuses."""
     return catalog.select_feeds(_requests(spark, root), _inventory(spark, root))
 
 
 def download_size_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated download bytes per selected feed and per request."""
     return catalog.estimate_ingest_size(_requests(spark, root), _inventory(spark, root))
 
 
 def plan_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """One planned archive partition per selected feed and day, with its path."""
     return ingest.planned_partitions(_requests(spark, root), _inventory(spark, root))
 
 
 def archive_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Stored partition folders of the local archive's file listing."""
     return ingest.archive_inventory(catalog_table(spark, root, "archive_files"))
 
 
 def pending_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Planned partitions the local archive does not store yet."""
     plan = plan_partitions(spark, root)
     return ingest.pending_partitions(plan, catalog_table(spark, root, "archive_files"))
 
@@ -70,10 +78,12 @@ def download_agency_feeds(spark: SparkSession, root: str, target: str | None = N
 
 
 def download_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded and skipped partitions per feed and in total for a download run."""
     return ingest.ingest_summary(download_agency_feeds(spark, root))
 
 
 def available_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The ten latest archive days per vehicle-position feed key."""
     return ingest.available_dates(feed(spark, root, "vehicle_positions"))
 
 

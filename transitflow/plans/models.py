@@ -23,11 +23,13 @@ def stage_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_trip_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived trip update, staged, published as a view."""
     df = staging.stage_trip_updates(feed(spark, root, "trip_updates", with_row_id=True))
     return publish(df, "stage_trip_updates")
 
 
 def stage_service_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived service-alert row, staged, published as a view."""
     df = staging.stage_service_alerts(feed(spark, root, "service_alerts", with_row_id=True))
     return publish(df, "stage_service_alerts")
 
@@ -43,11 +45,13 @@ def _staged_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tides_vehicle_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged position mapped to TIDES vehicle_locations, published as a view."""
     df = locations.to_vehicle_locations(_staged_positions(spark, root))
     return publish(df, "tides_vehicle_locations")
 
 
 def tides_vehicle_locations_quality(spark: SparkSession, root: str) -> DataFrame:
+    """TIDES locations with duplicate numbers and flags, published as a view."""
     df = locations.flag_duplicate_locations(locations.to_vehicle_locations(_staged_positions(spark, root)))
     return publish(df, "tides_vehicle_locations_quality")
 
@@ -59,6 +63,7 @@ def tides_vehicle_locations_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_locations_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated TIDES locations keyed by feed, time and vehicle."""
     tides = locations.to_vehicle_locations(_staged_positions(spark, root), carry=("feed_base64",))
     return locations.dedup_locations_by_feed(tides)
 
@@ -77,10 +82,12 @@ def incremental_vehicle_locations(spark: SparkSession, root: str, table: str | N
 
 
 def feed_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume, coverage and speed per vehicle-position feed, published as a view."""
     return publish(summaries.feed_summary(_staged_positions(spark, root)), "feed_summary")
 
 
 def vehicle_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly activity per vehicle, label and route, published as a view."""
     return publish(summaries.vehicle_activity(_staged_positions(spark, root)), "vehicle_activity")
 
 

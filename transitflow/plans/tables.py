@@ -10,6 +10,7 @@ from transitflow.sources.archive import read_feed_archive, read_table
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of the Parquet table ``name`` inside the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -19,10 +20,12 @@ def feed(spark: SparkSession, root: str, feed_type: str, with_row_id: bool = Fal
 
 
 def catalog_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the catalog tables (inventory, requests, file listing) with its declared schema."""
     return read_table(spark, table_path(root, name), name)
 
 
 def feed_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three feed tables by feed type."""
     return {t: feed(spark, root, t) for t in FEED_TYPES}
 
 

@@ -68,4 +68,5 @@ def schema_of(table: str) -> StructType:
 
 
 def column_names(table: str) -> list[str]:
+    """Column names of a declared table, in order."""
     return [part.strip().split(" ")[0] for part in _DDL[table].split(",")]

@@ -76,6 +76,7 @@ def run_feed_summary(
 
 
 def read_feed_summary(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained daily feed summary."""
     cur = UpsertLog(table, FEED_DAY_KEY).current(spark)
     return cur.select(
         "feed_url",
@@ -123,6 +124,7 @@ def run_vehicle_activity(
 
 
 def read_vehicle_activity(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained hourly vehicle activity."""
     cur = UpsertLog(table, ACTIVITY_KEY).current(spark)
     return cur.select(
         *ACTIVITY_KEY,
@@ -151,6 +153,7 @@ def run_vehicle_latest_state(
 
 
 def read_vehicle_latest_state(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained latest state per vehicle."""
     return vehicles.present_latest_state(UpsertLog(table, VEHICLE_KEY).current(spark))
 
 
@@ -163,6 +166,7 @@ def run_trip_latest_predictions(
 
 
 def read_trip_latest_predictions(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained latest prediction per trip stop."""
     return trips.present_predictions(UpsertLog(table, trips.STOP_KEY).current(spark))
 
 
@@ -179,6 +183,7 @@ def run_alert_history(
 
 
 def read_alert_history(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained alert history."""
     return alerts.present_alert_history(UpsertLog(table, ALERT_KEY).current(spark))
 
 
@@ -220,5 +225,6 @@ def run_feed_fetch_gaps(
 
 
 def read_feed_fetch_gaps(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained fetch-gap table, one row per gap."""
     cur = UpsertLog(f"{table.rstrip('/')}/gaps", ("feed_url",)).current(spark)
     return cur.select("feed_url", F.explode("gaps").alias("g")).select("feed_url", "g.*")
