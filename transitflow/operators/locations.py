@@ -94,21 +94,17 @@ def flag_duplicate_locations(
     partitioning the first window already produced.
     """
     key = _key_struct(keys)
-    base_cols = [c for c in locations.columns]
-    bucket = Window.partitionBy("_key", "_bucket").orderBy(order_col)
-    local = (
-        locations.withColumn("_key", key)
-        .withColumn("_bucket", F.substring(F.col(order_col), 1, bucket_chars))
-        .withColumn("_local_num", F.row_number().over(bucket))
-        .withColumn(
-            "_bucket_rows",
-            F.count(F.lit(1)).over(bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        )
+    base_cols = list(locations.columns)
+    keyed = locations.withColumn("_key", key).withColumn("_bucket", F.substring(F.col(order_col), 1, bucket_chars))
+    local = keyed.withColumn(
+        "_local_num", F.row_number().over(Window.partitionBy("_key", "_bucket").orderBy(order_col))
     )
+    # Bucket sizes by hash aggregation (partial per task, no sort), then
+    # running offsets over each key's few buckets.
     per_key = Window.partitionBy("_key").orderBy("_bucket")
     offsets = (
-        local.where(F.col("_local_num") == 1)
-        .select("_key", "_bucket", "_bucket_rows")
+        keyed.groupBy("_key", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_bucket_rows"))
         .withColumn(
             "_offset",
             F.coalesce(F.sum("_bucket_rows").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),

@@ -44,6 +44,7 @@ def with_predecessor(
     must then be functions of them.
     """
     keyed = rows.withColumn("_g", F.struct(*[F.col(c) for c in group])).withColumn("_b", bucket)
+    unwindowed = keyed
     local = Window.partitionBy("_g", "_b").orderBy(*order)
     if dedupe:
         same = [F.lag(F.col(c)).over(local).eqNullSafe(F.col(c)) for c in order]
@@ -51,23 +52,27 @@ def with_predecessor(
         for cond in same:
             repeat = repeat & cond
         keyed = keyed.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
-    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cols = [
-        F.row_number().over(local).alias("_lidx"),
-        F.count(F.lit(1)).over(whole).alias("_bcnt"),
-    ] + [F.lag(c).over(local).alias(f"_lprev_{c}") for c in carry]
+    cols = [F.row_number().over(local).alias("_lidx")] + [
+        F.lag(c).over(local).alias(f"_lprev_{c}") for c in carry
+    ]
     windowed = keyed.select("*", *cols)
 
+    # Per-bucket size and last row by hash aggregation (partial per task),
+    # then offsets and the previous bucket's last row over each group's
+    # buckets (one row per non-empty bucket).
+    order_key = F.struct(*[F.col(c) for c in order])
+    size = F.count_distinct(order_key) if dedupe else F.count(F.lit(1))
+    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), order_key) if carry else F.lit(None)
     per_group = Window.partitionBy("_g").orderBy("_b")
     buckets = (
-        windowed.where(F.col("_lidx") == F.col("_bcnt"))
-        .select("_g", "_b", "_bcnt", *[F.col(c).alias(f"_last_{c}") for c in carry])
+        unwindowed.groupBy("_g", "_b")
+        .agg(size.alias("_bcnt"), last.alias("_last"))
         .select(
             "_g",
             "_b",
             F.coalesce(F.sum("_bcnt").over(per_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
             F.lag(F.lit(1)).over(per_group).isNotNull().alias("_bprev"),
-            *[F.lag(f"_last_{c}").over(per_group).alias(f"_bprev_{c}") for c in carry],
+            *[F.lag(F.col("_last")[c]).over(per_group).alias(f"_bprev_{c}") for c in carry],
         )
     )
     first = F.col("_lidx") == 1
