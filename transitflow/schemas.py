@@ -67,6 +67,12 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(_DDL[table])
 
 
+def struct_ddl(table: str, drop: tuple[str, ...] = ()) -> str:
+    """The table's columns as one ``struct<name:type,...>`` type string."""
+    fields = [part.strip().split(" ", 1) for part in _DDL[table].split(",")]
+    return "struct<" + ",".join(f"{name}:{typ}" for name, typ in fields if name not in drop) + ">"
+
+
 def column_names(table: str) -> list[str]:
     """Column names of a declared table, in order."""
     return [part.strip().split(" ")[0] for part in _DDL[table].split(",")]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.functions.columns import base64url_of
-from transitflow.schemas import FEED_TYPES, column_names, ddl_of
+from transitflow.schemas import FEED_TYPES, column_names, ddl_of, struct_ddl
 
 
 def row_id(feed_type: str) -> Column:
@@ -64,8 +64,7 @@ def read_inventory_json(spark: SparkSession, path: str) -> DataFrame:
     Each file is one value, so this suits the small inventory document, not
     bulk data.
     """
-    fields = ddl_of("feed_inventory").split(",", 1)[1]
-    element = f"array<struct<{fields.replace(' string', ': string').replace(' bigint', ': bigint')}>>"
+    element = f"array<{struct_ddl('feed_inventory', drop=('list_position',))}>"
     raw = spark.read.text(path, wholetext=True)
     return raw.select(F.posexplode(F.from_json("value", element)).alias("list_position", "f")).select(
         F.col("list_position").cast("bigint"), "f.*"
