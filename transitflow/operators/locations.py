@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitflow.functions.columns import service_date
+from transitflow.functions.columns import epoch_to_instant, service_date
 
 # The 22 columns of the TIDES vehicle_locations table, in order, with the
 # types of the nine placeholder columns that have no source yet.
@@ -150,3 +150,53 @@ def dedup_vehicle_locations(
 def dedup_locations_by_feed(locations_with_feed: DataFrame) -> DataFrame:
     """Deduplicate with the feed in the key, so equal ids of different feeds stay apart."""
     return dedup_vehicle_locations(locations_with_feed, keys=("feed_base64",) + DEFAULT_KEYS)
+
+
+def trips_performed(positions: DataFrame, tz: str = "America/New_York", offset_hours: int = 4) -> DataFrame:
+    """Observed trips in the TIDES ``trips_performed`` shape, from raw vehicle positions.
+
+    One row per (service_date, trip_id_performed, vehicle_id) over reports with
+    trip, vehicle and time.  ``actual_trip_start`` and ``actual_trip_end`` are
+    the first and last report times; route and direction come from the
+    earliest report (on ties, non-NULL values first, then the smallest); the
+    start and end stops are the
+    stops of the earliest and latest reports that name one (ties broken by
+    stop id).  Repeated reports count once in ``pings`` (distinct report
+    times).  One aggregation, partial per task.
+    """
+    ts = F.col("timestamp")
+    rows = positions.where(F.col("trip_id").isNotNull() & F.col("vehicle_id").isNotNull() & ts.isNotNull())
+    with_stop = F.col("stop_id").isNotNull()
+    out = rows.groupBy(
+        service_date(ts, tz, offset_hours).alias("service_date"),
+        F.col("trip_id").alias("trip_id_performed"),
+        "vehicle_id",
+    ).agg(
+        F.min(
+            F.struct(
+                ts,
+                F.col("route_id").isNull(),
+                F.col("route_id").alias("route_id"),
+                F.col("direction_id").isNull(),
+                F.col("direction_id").alias("direction_id"),
+            )
+        ).alias("_first"),
+        F.min(F.when(with_stop, F.struct(ts, F.col("stop_id")))).alias("_start_stop"),
+        F.max(F.when(with_stop, F.struct(ts, F.col("stop_id")))).alias("_end_stop"),
+        F.min(ts).alias("_start"),
+        F.max(ts).alias("_end"),
+        F.count_distinct(ts).alias("pings"),
+    )
+    return out.select(
+        "service_date",
+        "trip_id_performed",
+        "vehicle_id",
+        F.col("_first.route_id").alias("route_id"),
+        F.col("_first.direction_id").alias("direction_id"),
+        F.col("_start_stop.stop_id").alias("trip_start_stop_id"),
+        F.col("_end_stop.stop_id").alias("trip_end_stop_id"),
+        epoch_to_instant("_start").alias("actual_trip_start"),
+        epoch_to_instant("_end").alias("actual_trip_end"),
+        (F.col("_end") - F.col("_start")).alias("duration_s"),
+        "pings",
+    )

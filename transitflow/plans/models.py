@@ -81,6 +81,11 @@ def incremental_vehicle_locations(spark: SparkSession, root: str, table: str | N
     return merge_archive(spark, feed(spark, root, "vehicle_positions", with_row_id=True), table)
 
 
+def tides_trips_performed(spark: SparkSession, root: str) -> DataFrame:
+    """Observed trips per service day, trip and vehicle in the TIDES trips_performed shape."""
+    return locations.trips_performed(feed(spark, root, "vehicle_positions"))
+
+
 def feed_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily volume, coverage and speed per vehicle-position feed, published as a view."""
     return publish(summaries.feed_summary(_staged_positions(spark, root)), "feed_summary")
