@@ -61,9 +61,12 @@ def test_feed_dedup_by_feed_is_at_least_fact(spark, root):
 def test_incremental_merge_matches_fact_and_resumes(spark, raw, tmp_root):
     table = f"{tmp_root}/facts"
     days = incremental.archive_dates(raw)
-    # Merge the first half, "stop", then resume; then rerun an already merged day.
+    # Merge the first half, "stop" after writing but before logging a batch,
+    # then resume; then rerun an already merged day.
     for d in days[: len(days) // 2]:
         incremental.merge_batch(spark, raw, table, [d])
+    stray = raw.where(F.col("date") == days[len(days) // 2]).limit(5)
+    stray.write.parquet(f"{table}/batches/{days[len(days) // 2]}-stopped-attempt")
     merged = incremental.merge_archive(spark, raw, table)
     assert incremental.merged_dates(spark, table) == set(days)
     before = sorted(map(tuple, merged.collect()))

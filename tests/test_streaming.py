@@ -116,3 +116,6 @@ def test_upsert_log_replay_is_idempotent(spark, tmp_root, n):
     log.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
     log.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)  # replay after a failure
     assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 2)]
+    log.snapshot(spark, 1)
+    log.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], "k string, v int"), 2)
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 7), ("c", 1)]

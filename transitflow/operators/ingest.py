@@ -159,8 +159,8 @@ def ingest_partitions(
 
     Steps: list what the target already stores (plus ``known_files`` if
     given), decide every partition's status and store the status table,
-    then write each feed type's loaded partitions with dynamic partition
-    overwrite, which leaves other stored partitions untouched.  A rerun (or a
+    then append each feed type's loaded partitions (they are known not to be
+    stored, and appending removes nothing, not even leftover temporary files).  A rerun (or a
     restart after a stop) finds the written partitions stored and skips them.
     Returns the stored status table.
     """
@@ -169,13 +169,13 @@ def ingest_partitions(
         files = files.unionByName(known_files.select("path", "length", "modification_time"))
     statuses = partition_statuses(plan, files, sources)
     status_path = scratch_path(spark, "ingest_status")
-    statuses.write.mode("overwrite").parquet(status_path)
+    statuses.write.mode("errorifexists").parquet(status_path)
     decided = spark.read.parquet(status_path)
     loaded = decided.where(F.col("status") == "loaded").select(*PARTITION)
     for feed_type, rows in sources.items():
         todo = loaded.where(F.col("feed_type") == feed_type).select("date", "base64url")
         picked = rows.join(todo, ["date", "base64url"], "left_semi")
-        write_feed_archive(picked, target_root, feed_type)
+        write_feed_archive(picked, target_root, feed_type, mode="append")
     return decided
 
 

@@ -35,9 +35,12 @@ def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
         df.createOrReplaceTempView(name)
         return df
     if kind == "table":
-        # A fixed location under the shared checkpoint root: rerunning replaces
-        # the stored rows even when the catalog itself does not persist.
-        location = f"{checkpoint_root(df.sparkSession)}/tables/{name}"
+        # Each run stores a new version under the shared checkpoint root and
+        # repoints the (external) table at it; earlier versions' files are
+        # left in place, so a reader of the old version is never cut off.
+        import uuid
+
+        location = f"{checkpoint_root(df.sparkSession)}/tables/{name}/{uuid.uuid4().hex}"
         df.write.mode("overwrite").option("path", location).saveAsTable(name)
         return df.sparkSession.table(name)
     raise ValueError(f"unknown kind {kind!r}; expected 'view' or 'table'")

@@ -76,7 +76,7 @@ def with_feed_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("base64url", F.coalesce(F.col("base64url"), base64url_of("feed_url")))
 
 
-def write_feed_archive(rows: DataFrame, root: str, feed_type: str | None = None) -> str:
+def write_feed_archive(rows: DataFrame, root: str, feed_type: str | None = None, mode: str = "replace") -> str:
     """Write feed rows as a folder archive partitioned by day and feed key.
 
     Rows lacking ``base64url`` get it from ``feed_url``.  Writing uses dynamic
@@ -85,17 +85,24 @@ def write_feed_archive(rows: DataFrame, root: str, feed_type: str | None = None)
     A rebalance hint clusters rows by partition before writing, so a task
     writes few files per partition; adaptive execution still splits a hot
     feed-day across several tasks instead of sending it to one.
+    With ``mode="append"`` new files are added next to whatever the
+    partition folders already hold and nothing is removed (used to fill
+    partitions that are known not to be stored yet).
     Returns the folder written (``root/feed_type`` when a type is given).
     """
     target = f"{root.rstrip('/')}/{feed_type}" if feed_type else root
-    keyed = with_feed_key(rows)
-    (
-        keyed.hint("rebalance", "date", "base64url")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "base64url")
-        .parquet(target)
-    )
+    keyed = with_feed_key(rows).hint("rebalance", "date", "base64url")
+    if mode == "append":
+        keyed.write.mode("append").partitionBy("date", "base64url").parquet(target)
+    elif mode == "replace":
+        (
+            keyed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "base64url")
+            .parquet(target)
+        )
+    else:
+        raise ValueError(f"unknown mode {mode!r}; expected 'replace' or 'append'")
     return target
 
 

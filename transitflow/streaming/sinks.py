@@ -10,44 +10,80 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class UpsertLog:
-    """A keyed table maintained from a stream of updated rows.
-
-    Each micro-batch appends its rows to its own ``_batch=<id>`` folder with
-    dynamic partition overwrite, so a batch replayed after a failure replaces
-    its own folder and nothing else (exactly-once).  The current table holds,
-    per key, the row of the highest batch, which is correct for update-mode
-    aggregations (each update carries the key's full aggregate) and for
-    merges that fold the stored row into the new one.  ``compact`` rewrites
-    the log as a single batch.
+    """A keyed table maintained from a stream of updated rows, append-only.
+
+    Each micro-batch appends its rows under ``_batch=<id>``.  The current table
+    holds, per key, the row of the highest batch, which is right for
+    update-mode aggregations (each update carries the key's full aggregate)
+    and for merges that fold the stored row into the new one.  Nothing is
+    ever overwritten or deleted: a micro-batch replayed after a failure
+    recomputes the same rows from the checkpointed state and appends them
+    again, and identical rows of one batch resolve to the same value.
+
+    ``snapshot`` folds everything up to a batch into a base folder; readers
+    then read the newest complete base plus the batches after it (a partition
+    filter on ``_batch``), so read cost stays bounded as the log grows.
     """
 
-    def __init__(self, path: str, key: Sequence[str]):
+    def __init__(self, path: str, key: Sequence[str], snapshot_every: int = 100):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.snapshot_every = snapshot_every
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(self.path)
-        )
+    @property
+    def _bases(self) -> str:
+        return f"{self.path}/_bases"
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        value_cols = [c for c in log.columns if c != "_batch"]
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy(
+            "_batch"
+        ).parquet(self.path)
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self.snapshot(batch.sparkSession, int(batch_id))
+
+    def _latest_base(self, spark: SparkSession) -> tuple[int, str] | None:
+        from transitflow.sources.fs import FileSystem
+
+        fs = FileSystem(spark, self.path)
+        done = []
+        for name in fs.list_dirs(self._bases):
+            upto = name.split("-", 1)[0]
+            if upto.isdigit() and fs.exists(f"{self._bases}/{name}/_SUCCESS"):
+                done.append((int(upto), f"{self._bases}/{name}"))
+        return max(done) if done else None
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        value_cols = [c for c in rows.columns if c != "_batch"]
         row = F.struct(*[F.col(c) for c in value_cols])
         return (
-            log.groupBy(F.struct(*[F.col(k) for k in self.key]).alias("_k"))
-            .agg(F.max_by(row, F.col("_batch")).alias("_row"))
-            .select("_row.*")
+            rows.groupBy(F.struct(*[F.col(k) for k in self.key]).alias("_k"))
+            .agg(F.max_by(row, F.col("_batch")).alias("_row"), F.max("_batch").alias("_batch"))
+            .select("_row.*", "_batch")
         )
 
+    def _current_with_batch(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        base = self._latest_base(spark)
+        if base is not None:
+            upto, base_path = base
+            log = spark.read.parquet(base_path).unionByName(log.where(F.col("_batch") > upto))
+        return self._resolve(log)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self._current_with_batch(spark).drop("_batch")
+
+    def snapshot(self, spark: SparkSession, upto: int) -> str:
+        """Fold all batches up to ``upto`` into a new base folder (old ones stay in place)."""
+        import uuid
+
+        base = f"{self._bases}/{upto:012d}-{uuid.uuid4().hex}"
+        self._current_with_batch(spark).where(F.col("_batch") <= upto).write.parquet(base)
+        return base
+
     def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        from transitflow.sources.fs import FileSystem
+
+        return FileSystem(spark, self.path).exists(self.path)
 
 
 def start_update_stream(
