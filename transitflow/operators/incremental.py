@@ -59,16 +59,27 @@ def archive_dates(archive: DataFrame) -> list[dt.date]:
     return sorted(r.date for r in archive.select("date").distinct().collect() if r.date is not None)
 
 
-def merge_batch(spark: SparkSession, archive: DataFrame, table: str, days: list[dt.date]) -> None:
-    """Merge whole folder dates of raw positions (with row ids) into the stored table."""
+def merge_batch(
+    spark: SparkSession,
+    archive: DataFrame,
+    table: str,
+    days: list[dt.date],
+    committed: tuple[set[dt.date], list[str]] | None = None,
+) -> str | None:
+    """Merge whole folder dates of raw positions (with row ids) into the stored table.
+
+    ``committed`` is the (merged dates, batch folders) state read from the log;
+    it is read when not given.  Returns the new batch folder, or None when
+    every date was merged already.
+    """
     days = sorted(days)
-    if set(days) <= merged_dates(spark, table):
-        return
+    done, folders = committed if committed is not None else (merged_dates(spark, table), _merged_folders(spark, table))
+    if set(days) <= done:
+        return None
     raw = archive.where(F.col("date").isin(days))
     batch = locations.dedup_vehicle_locations(
         locations.to_vehicle_locations(staging.stage_vehicle_positions(raw))
     )
-    folders = _merged_folders(spark, table)
     if folders:
         # Epoch seconds, not instants: millisecond values are out of Python's date range.
         bounds = raw.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
@@ -88,6 +99,7 @@ def merge_batch(spark: SparkSession, archive: DataFrame, table: str, days: list[
     spark.createDataFrame([(d, folder) for d in days], "date date, folder string").coalesce(1).write.mode(
         "append"
     ).parquet(_merged_log(table))
+    return folder
 
 
 def merge_archive(spark: SparkSession, archive: DataFrame, table: str, days_per_batch: int = 1) -> DataFrame:
@@ -96,10 +108,13 @@ def merge_archive(spark: SparkSession, archive: DataFrame, table: str, days_per_
     ``archive`` holds raw vehicle positions with their row id (``_uuid``).
     Dates are merged ``days_per_batch`` at a time.
     """
-    done = merged_dates(spark, table)
+    done, folders = merged_dates(spark, table), _merged_folders(spark, table)
     todo = [d for d in archive_dates(archive) if d not in done]
     for i in range(0, len(todo), days_per_batch):
-        merge_batch(spark, archive, table, todo[i : i + days_per_batch])
+        days = todo[i : i + days_per_batch]
+        folder = merge_batch(spark, archive, table, days, committed=(done, folders))
+        if folder is not None:
+            done, folders = done | set(days), folders + [folder]
     return read_merged_table(spark, table)
 
 
