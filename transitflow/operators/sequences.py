@@ -96,6 +96,13 @@ def with_run_ids(ordered: DataFrame, order: Sequence[str], starts_run: Column) -
     across buckets through a small per-bucket table, so a run can be a plain
     aggregation key afterwards.
     """
+    # The rows are read twice below (per row and per bucket); checkpointing
+    # them once (reliably, under the checkpoint folder, keeping their
+    # partitioning) avoids computing the whole ordering a second time.
+    from transitflow.session import checkpoint_root
+
+    checkpoint_root(ordered.sparkSession)
+    ordered = ordered.checkpoint()
     local = Window.partitionBy("_g", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     flagged = ordered.withColumn("_s", F.when(starts_run, F.col("_idx")))
     flagged = flagged.withColumn("_lrun", F.max("_s").over(local))
