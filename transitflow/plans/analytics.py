@@ -161,7 +161,7 @@ def positions_under_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Pings and vehicles on a route while a route-level alert of its agency was active."""
     return alerts.positions_under_alerts(
         _alerts(spark, root),
-        feed(spark, root, "vehicle_positions", with_row_id=True),
+        _positions(spark, root),
         catalog_table(spark, root, "feed_inventory"),
     )
 
