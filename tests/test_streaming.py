@@ -88,7 +88,7 @@ def test_stream_fetch_gaps_equal_batch(spark, data_dir, tmp_root):
 def test_stream_staging_neither_loses_nor_repeats(spark, data_dir, tmp_root):
     rows = _feed(spark, data_dir, "vehicle_positions")
     table = _run_in_steps(spark, rows, tmp_root, jobs.run_stage_vehicle_positions)
-    got = jobs.read_append_table(spark, table)
+    got = jobs.read_staged_positions(spark, table)
     assert got.count() == rows.count()
     assert got.select("_uuid").distinct().count() == rows.count()
     drop = ["_uuid"]

@@ -26,7 +26,7 @@ def _run(spark: SparkSession, root: str, feed_type: str, name: str, start, read)
 
 def stream_stage_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
     """Stream newly arrived position files into the staged table."""
-    return _run(spark, root, "vehicle_positions", "stage", jobs.run_stage_vehicle_positions, jobs.read_append_table)
+    return _run(spark, root, "vehicle_positions", "stage", jobs.run_stage_vehicle_positions, jobs.read_staged_positions)
 
 
 def stream_dedup_vehicle_locations(spark: SparkSession, root: str) -> DataFrame:

@@ -28,9 +28,15 @@ Trigger = dict | None
 def run_stage_vehicle_positions(
     spark: SparkSession, source: str, table: str, checkpoint: str, trigger: Trigger = None, max_files: int | None = None
 ) -> StreamingQuery:
-    """Stage newly arrived vehicle-position files and append them to ``table``."""
+    """Stage newly arrived vehicle-position files and append them to ``table``.
+
+    The table is partitioned by ``partition_date``, so readers of some days
+    prune the rest.
+    """
     rows = stream_feed(spark, source, "vehicle_positions", with_row_id=True, max_files_per_trigger=max_files)
-    return start_append_stream(staging.stage_vehicle_positions(rows), table, checkpoint, trigger)
+    return start_append_stream(
+        staging.stage_vehicle_positions(rows), table, checkpoint, trigger, partition_by=("partition_date",)
+    )
 
 
 def run_dedup_vehicle_locations(
@@ -46,9 +52,26 @@ def run_dedup_vehicle_locations(
     return start_append_stream(tides.dropDuplicates(list(locations.DEFAULT_KEYS)), table, checkpoint, trigger)
 
 
-def read_append_table(spark: SparkSession, table: str) -> DataFrame:
-    """Rows committed by an append stream (its sink log hides partial writes)."""
-    return spark.read.parquet(table)
+STAGED_COLUMNS = (
+    "partition_date", "feed_base64", "feed_url", "feed_timestamp", "entity_id", "trip_id", "route_id",
+    "direction_id", "start_time", "start_date", "schedule_relationship", "vehicle_id", "vehicle_label",
+    "license_plate", "latitude", "longitude", "bearing", "odometer", "speed", "current_stop_sequence", "stop_id",
+    "current_status", "vehicle_timestamp", "congestion_level", "occupancy_status", "occupancy_percentage", "_uuid",
+)
+
+
+def read_append_table(spark: SparkSession, table: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Rows committed by an append stream (its sink log hides partial writes).
+
+    ``columns`` restores a column order (partition columns come back last).
+    """
+    df = spark.read.parquet(table)
+    return df.select(*columns) if columns else df
+
+
+def read_staged_positions(spark: SparkSession, table: str) -> DataFrame:
+    """The streamed staged positions in their declared column order."""
+    return read_append_table(spark, table, STAGED_COLUMNS)
 
 
 # Keyed results maintained through an upsert log.

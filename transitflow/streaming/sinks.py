@@ -98,9 +98,17 @@ def start_update_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_append_stream(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_append_stream(
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> StreamingQuery:
     """Run an append-only stream into Parquet with Spark's exactly-once file sink."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.trigger(**(trigger or {"availableNow": True})).start(path)
 
 
