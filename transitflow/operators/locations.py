@@ -135,16 +135,13 @@ def dedup_vehicle_locations(
     """One whole row per key: the row with the smallest ``order_col``.
 
     Gives the same rows as ``valid_vehicle_locations(flag_duplicate_locations(...))``
-    but as one aggregation: partial aggregation collapses a hot key to one row
-    per input task before the shuffle.  Output columns keep their order.
+    with one shuffle: ``row_number() = 1`` is planned as a partial group
+    limit before the shuffle (each task keeps one row per key) and a final
+    one after it, so a hot key reaches its task as at most one row per input
+    task.  NULL keys group as values.  Output columns keep their order.
     """
-    cols = locations.columns
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        locations.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-        .agg(F.min_by(packed, F.col(order_col)).alias("_row"))
-        .select("_row.*")
-    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order_col))
+    return locations.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def dedup_locations_by_feed(locations_with_feed: DataFrame) -> DataFrame:
