@@ -108,3 +108,17 @@ def test_compaction_resumes_after_a_stop(spark, data_dir, tmp_root):
     fs.rename(f"{tmp_root}/{first_date}/{first_key}", f"{tmp_root}/_compaction/replaced/{first_date}/{first_key}")
     compact_archive(spark, tmp_root)
     assert _multiset(read_feed_archive(spark, tmp_root, "vehicle_positions")) == _multiset(rows)
+
+
+def test_compaction_keeps_extra_columns(spark, data_dir, tmp_root):
+    """A partition whose files carry an extra column keeps it after compaction."""
+    rows = _positions(spark, data_dir).limit(200)
+    root = f"{tmp_root}/archive"
+    rows.repartition(3).write.partitionBy("date", "base64url").parquet(root)
+    day = rows.select(F.min("date")).first()[0]
+    tagged = rows.where(F.col("date") == day).withColumn("note", F.lit("kept"))
+    tagged.write.mode("append").partitionBy("date", "base64url").parquet(root)
+    compact_archive(spark, root)
+    back = spark.read.option("mergeSchema", "true").parquet(root)
+    assert back.where(F.col("note") == "kept").count() == tagged.count()
+    assert back.count() == rows.count() + tagged.count()

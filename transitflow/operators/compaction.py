@@ -27,6 +27,23 @@ from transitflow.sources.archive import partition_row_counts, read_feed_archive
 from transitflow.sources.fs import FileSystem
 
 
+def _archive_rows(spark: SparkSession, root: str, feed_type: str) -> DataFrame:
+    """All rows with every column the files hold, not only the declared ones.
+
+    Extra columns found in the Parquet footers (merged across files) are read
+    after the declared columns, so rewriting keeps them; the partition columns
+    keep their declared types.
+    """
+    from pyspark.sql.types import StructType
+
+    from transitflow.schemas import schema_of
+
+    declared = schema_of(feed_type)
+    found = spark.read.option("mergeSchema", "true").parquet(root).schema
+    extra = [f for f in found.fields if f.name not in declared.fieldNames()]
+    return spark.read.schema(StructType(declared.fields + extra)).parquet(root)
+
+
 def _complete_staging(fs: FileSystem, work: str) -> str | None:
     for name in sorted(fs.list_dirs(work)):
         if name.startswith("staged-") and fs.exists(f"{work}/{name}/_SUCCESS"):
@@ -47,7 +64,7 @@ def compact_archive(spark: SparkSession, root: str, feed_type: str = "vehicle_po
         # A fresh folder per run; an unfinished copy from a stopped run is
         # left untouched and simply not used.
         staged = f"{work}/staged-{uuid.uuid4().hex}"
-        rows = read_feed_archive(spark, root, feed_type)
+        rows = _archive_rows(spark, root, feed_type)
         rows.hint("rebalance", "date", "base64url").write.partitionBy("date", "base64url").parquet(staged)
     for date_dir in fs.list_dirs(staged):
         for key_dir in fs.list_dirs(f"{staged}/{date_dir}"):
