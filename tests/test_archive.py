@@ -122,3 +122,15 @@ def test_compaction_keeps_extra_columns(spark, data_dir, tmp_root):
     back = spark.read.option("mergeSchema", "true").parquet(root)
     assert back.where(F.col("note") == "kept").count() == tagged.count()
     assert back.count() == rows.count() + tagged.count()
+
+
+def test_row_ids_survive_ingest_and_compaction(spark, data_dir, tmp_root):
+    root = str(data_dir / "sf0.001")
+    source = read_feed_archive(spark, f"{root}/vehicle_positions.parquet", "vehicle_positions", with_row_id=True)
+    target = write_feed_archive(source, tmp_root, "vehicle_positions", mode="append")
+    before = sorted(r._uuid for r in source.select("_uuid").collect())
+    stored = read_feed_archive(spark, target, "vehicle_positions", with_row_id=True)
+    assert sorted(r._uuid for r in stored.select("_uuid").collect()) == before
+    compact_archive(spark, target)
+    after = read_feed_archive(spark, target, "vehicle_positions", with_row_id=True)
+    assert sorted(r._uuid for r in after.select("_uuid").collect()) == before

@@ -68,10 +68,12 @@ def download_agency_feeds(spark: SparkSession, root: str, target: str | None = N
     checkpoint root by default).  Returns the stored status table.
     """
     target = target or scratch_path(spark, "local_archive")
+    # Sources carry their row ids, which are stored with the copied rows.
+    sources = {t: feed(spark, root, t, with_row_id=True) for t in ("vehicle_positions", "trip_updates", "service_alerts")}
     return ingest.ingest_partitions(
         spark,
         plan_partitions(spark, root),
-        feed_sources(spark, root),
+        sources,
         target,
         known_files=catalog_table(spark, root, "archive_files"),
     )

@@ -40,15 +40,19 @@ def read_feed_archive(spark: SparkSession, path: str, feed_type: str, with_row_i
 
     ``path`` is the archive root of one feed type (a partitioned folder tree)
     or a flat Parquet table with ``date`` and ``base64url`` columns.  With
-    ``with_row_id`` the stable per-row id is added as ``_uuid``.
+    ``with_row_id`` the row id is added as ``_uuid``: the id stored in the
+    files when they carry one (archives written by an ingest do, so ids
+    survive compaction and other rewrites), else the id derived from the
+    file path and row position.
     """
     if feed_type not in FEED_TYPES:
         raise ValueError(f"unknown feed type {feed_type!r}; expected one of {FEED_TYPES}")
-    # A folder tree yields the partition columns last; restore the declared order.
-    df = spark.read.schema(ddl_of(feed_type)).parquet(path).select(*column_names(feed_type))
-    if with_row_id:
-        df = df.withColumn("_uuid", row_id(feed_type))
-    return df
+    columns = column_names(feed_type)
+    if not with_row_id:
+        # A folder tree yields the partition columns last; restore the declared order.
+        return spark.read.schema(ddl_of(feed_type)).parquet(path).select(*columns)
+    df = spark.read.schema(ddl_of(feed_type) + ", _uuid string").parquet(path)
+    return df.select(*columns, F.coalesce(F.col("_uuid"), row_id(feed_type)).alias("_uuid"))
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitflow.schemas import FEED_TYPES, column_names, ddl_of
 from transitflow.sources.archive import row_id
@@ -31,7 +32,7 @@ def stream_feed(
     """
     if feed_type not in FEED_TYPES:
         raise ValueError(f"unknown feed type {feed_type!r}")
-    reader = spark.readStream.schema(ddl_of(feed_type))
+    reader = spark.readStream.schema(ddl_of(feed_type) + (", _uuid string" if with_row_id else ""))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
@@ -39,8 +40,8 @@ def stream_feed(
         df = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         df = reader.parquet(path)
-    # A folder tree yields the partition columns last; restore the declared order.
-    df = df.select(*column_names(feed_type))
+    # A folder tree yields the partition columns last; restore the declared
+    # order.  A stored row id (written by an ingest) wins over the derived one.
     if with_row_id:
-        df = df.withColumn("_uuid", row_id(feed_type))
-    return df
+        return df.select(*column_names(feed_type), F.coalesce(F.col("_uuid"), row_id(feed_type)).alias("_uuid"))
+    return df.select(*column_names(feed_type))
