@@ -1,4 +1,4 @@
-"""Streaming sinks: an exactly-once upsert log and helpers to run queries."""
+"""Streaming sinks: an append-only upsert log and helpers to run queries."""
 
 from __future__ import annotations
 
