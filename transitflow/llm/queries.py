@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitflow.llm.bpe import decode_ids, encode_texts
 from transitflow.llm.language import fit_language_model, predict_languages
+from transitflow.llm.personal_data import KINDS, find_personal_data
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
 from transitflow.llm.quality_rules import judge_measured, text_measures
 from transitflow.llm.staging import staged
@@ -61,3 +62,12 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judge_measured(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
     )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, places and digests of the personal data in all documents."""
+    found = find_personal_data(documents(spark, root))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: lambda span: span["kind"] == kind
+    counts = [F.size(F.filter("seeds", of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("seeds")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
