@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.llm.bpe import decode_ids, encode_texts
+from transitflow.llm.decontamination import find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
 from transitflow.llm.personal_data import KINDS, find_personal_data
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
 from transitflow.llm.quality_rules import judge_measured, text_measures
+from transitflow.llm.shared_passages import remove_shared_passages
 from transitflow.llm.staging import staged
 from transitflow.plans.tables import table_path
 
@@ -71,3 +73,14 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     of_kind = lambda kind: lambda span: span["kind"] == kind
     counts = [F.size(F.filter("seeds", of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("seeds")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
+    """All copies of benchmark passages in the documents."""
+    return find_benchmark_copies(documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
+
+
+def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of what it keeps."""
+    cut = remove_shared_passages(documents(spark, root))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
