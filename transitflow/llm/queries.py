@@ -15,6 +15,7 @@ from transitflow.llm.bpe import decode_ids, encode_texts
 from transitflow.llm.decontamination import find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
 from transitflow.llm.personal_data import KINDS, find_personal_data
+from transitflow.llm.pitman_yor import fit_pitman_yor, score_texts
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
 from transitflow.llm.quality_rules import judge_measured, text_measures
 from transitflow.llm.shared_passages import remove_shared_passages
@@ -84,3 +85,12 @@ def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFra
     """How many words each document loses to earlier ones, and a digest of what it keeps."""
     cut = remove_shared_passages(documents(spark, root))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of all documents under a model of six of seven folds."""
+    docs = documents(spark, root)
+    model, words = fit_pitman_yor(docs.where(fold("doc_id", 7) != 2))
+    return score_texts(docs, model, words).select(
+        "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -87,6 +87,9 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), batch["key"].take(pa.array(owner))], ["value", "key"])
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        batch = batch.filter(batch["seeds"].is_valid())
+        if not batch.num_rows:
+            return None
         parts = []
         for first, data, offsets in text_slices(batch["text"]):
             whole, seed, _, owner, *_ = _windows(data, offsets)
