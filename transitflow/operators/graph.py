@@ -1,4 +1,4 @@
-"""Connected components of the vehicle-trip graph, by distributed label propagation."""
+"""Connected components of graphs held as tables of links."""
 
 from __future__ import annotations
 
@@ -8,6 +8,35 @@ from pyspark.sql import functions as F
 from transitflow.session import checkpoint_root
 
 
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Give each node of the links (a, b) the smallest node it reaches: columns ``node``, ``component``.
+
+    Large-star and small-star steps alternate until the links no longer change.  A large-star step
+    joins every node's larger neighbours to its smallest one, a small-star step does so with the
+    smaller neighbours; the number of rounds grows with the logarithm of the longest chain, not
+    with the chain.  Grouped minimums are taken before rows are sent, so a node with very many
+    neighbours stays cheap, and each round is checkpointed.  Rows with a NULL end are ignored; a
+    node linked only with itself is its own component.
+    """
+    checkpoint_root(links.sparkSession)
+    pairs = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    edges = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(smallest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        new = small.select("e.a", "e.b").where("a != b").distinct().checkpoint()
+        sums = [f.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() for f in (edges, new)]
+        edges = new
+        if sums[0] == sums[1]:
+            break
+    found = edges.groupBy("a").agg(F.min("b").alias("component"))
+    return nodes.join(found, nodes["node"] == found["a"], "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
 def vehicle_trip_components(positions: DataFrame) -> DataFrame:
     """Group vehicles and trips linked by shared service into connected components.
 
