@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitflow.llm.bpe import decode_ids, encode_texts
 from transitflow.llm.decontamination import find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
+from transitflow.llm.near_duplicates import near_duplicates
 from transitflow.llm.personal_data import KINDS, find_personal_data
 from transitflow.llm.pitman_yor import fit_pitman_yor, score_texts
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
@@ -94,3 +95,8 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return score_texts(docs, model, words).select(
         "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of four-word n-grams have a Jaccard similarity of 0.85 or more."""
+    return near_duplicates(documents(spark, root), words=4, percent=85)
