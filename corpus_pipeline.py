@@ -2,11 +2,66 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transitflow.llm.bpe import decode_ids, encode_texts
+from transitflow.llm.decontamination import find_benchmark_copies
+from transitflow.llm.near_duplicates import near_duplicates
+from transitflow.llm.personal_data import find_personal_data, redact
+from transitflow.llm.quality_rules import judge_measured, text_measures
+from transitflow.llm.staging import staged
+from transitflow.plans.tables import table_path
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that the quality rules reject."""
+    measured = staged(text_measures(docs.select("doc_id", "text")).drop("text"), "text-measures")
+    return docs.join(judge_measured(measured).where("kept").select("doc_id"), "doc_id", "left_semi")
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group of near copies."""
+    groups = near_duplicates(docs)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold a passage of the benchmark."""
+    copies = find_benchmark_copies(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    found = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "spans")
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
+    hidden = docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden.select(docs.columns)
+
+
+def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the texts as token ids, and check that they decode to the same texts."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
 
-STAGES = []
+#: Each function takes (spark, docs, sf_dir); its result is stored and read as the docs of the next.
+STAGES = [
+    ("quality rules", keep_good_texts),
+    ("near duplicates", keep_one_of_similar),
+    ("benchmark decontamination", drop_benchmark_copies),
+    ("personal data", hide_personal_data),
+    ("token encoding", encode_for_training),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder of tables; each stage's rows are stored first."""
-    raise NotImplementedError
+    """Apply the stages to the documents of a folder of tables."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
