@@ -22,7 +22,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     pairs = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     edges = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    # A small graph needs few tasks in each of its many small steps.
+    tasks = 1 + edges.count() // 500_000
     while True:
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
