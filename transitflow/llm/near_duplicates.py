@@ -23,6 +23,8 @@ from transitflow.llm.wordhash import _scramble, combine, hash_words, text_slices
 from transitflow.operators.graph import connected_components
 
 _BAND = 1.3
+#: Rounds of comparing texts with hubs. They only save work: the pairs left over are all compared.
+_STAR_ROUNDS = 6
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +190,7 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     none = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     links, tested = none, none
     groups = members.select("node", F.col("node").alias("component"), F.lit(0).alias("degree")).distinct()
-    while True:
+    for _ in range(_STAR_ROUNDS):
         # In each signature's group the text with most links is the hub; each other text outside the
         # hub's component is compared with the hub that it shares most signatures with.
         placed = members.join(groups, "node")
