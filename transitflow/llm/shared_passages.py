@@ -8,10 +8,9 @@ window of such a stretch is then compared as a whole, which settles where factor
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +60,17 @@ def _in_lists(owner: np.ndarray, values: np.ndarray, lists: pa.ListArray) -> np.
     return known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
 
 
+def _packed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Compress the texts, which are sent to other machines once."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.RecordBatch.from_arrays([rows["key"], pa.array([pack((x or "").encode()) for x in rows["text"].to_pylist()], pa.binary())], ["key", "packed"])
+
+
+def _unpacked(packed: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(x).decode() for x in packed.to_pylist()], pa.string())
+
+
 def _shared_values(pairs: DataFrame, key: str) -> DataFrame:
     """For each key, the values that stand in its rows and in those of others, with the first key."""
     known = pairs.groupBy("value").agg(F.min(key).alias("first"), F.max(key).alias("last")).where("first < last").select("value", "first")
@@ -75,14 +85,16 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     all its words and takes none from others; rows with the same key don't take words from each other.
     """
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    plain = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = map_rows(plain, {"key": "key", "text": "text"}, f"key {kind}, packed binary", _packed)
 
     def seeds(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         parts = []
         for first, data, offsets in text_slices(batch["text"]):
             _, seed, _, owner, *_ = _windows(data, offsets)
             owner, seed = _distinct(owner, seed)
-            parts.append((owner + first, seed))
+            # 40 bits keep the rows small; seeds that are equal by chance only cause more comparisons.
+            parts.append((owner + first, seed >> np.uint64(24)))
         owner, values = (np.concatenate(x) for x in zip(*parts, strict=True))
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), batch["key"].take(pa.array(owner))], ["value", "key"])
 
@@ -91,9 +103,9 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         if not batch.num_rows:
             return None
         parts = []
-        for first, data, offsets in text_slices(batch["text"]):
+        for first, data, offsets in text_slices(_unpacked(batch["packed"])):
             whole, seed, _, owner, *_ = _windows(data, offsets)
-            copied = _in_lists(owner, seed, batch["seeds"].slice(first, len(offsets) - 1))
+            copied = _in_lists(owner, seed >> np.uint64(24), batch["seeds"].slice(first, len(offsets) - 1))
             owner, whole = _distinct(owner[copied], whole[copied])
             parts.append((owner + first, whole))
         owner, values = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -101,7 +113,7 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, removed, kept = [], [], []
-        for row, data, offsets in text_slices(batch["text"]):
+        for row, data, offsets in text_slices(_unpacked(batch["packed"])):
             whole, _, first, owner, starts, ends, bounds = _windows(data, offsets)
             known = first[_in_lists(owner, whole, batch["windows"].slice(row, len(offsets) - 1))]
             change = np.zeros(len(starts) + 1, np.int64)
@@ -116,12 +128,12 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         return pa.RecordBatch.from_arrays([batch["key"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], [key, "n_words", "n_removed", "kept"])
 
     pairs = f"value bigint, key {kind}"
-    index = map_rows(rows, {"key": "key", "text": "text"}, pairs, seeds).where("key is not null")
+    index = map_rows(plain, {"key": "key", "text": "text"}, pairs, seeds).where("key is not null")
     copied_seeds = _shared_values(index, "key").groupBy("key").agg(F.collect_list("value").alias("seeds"))
-    stretches = map_rows(rows.join(copied_seeds, "key", "left"), {"key": "key", "text": "text", "seeds": "seeds"}, pairs, windows).where("key is not null")
+    stretches = map_rows(rows.join(copied_seeds, "key", "left"), {"key": "key", "packed": "packed", "seeds": "seeds"}, pairs, windows).where("key is not null")
     copied_windows = _shared_values(stretches, "key").where("first < key").groupBy("key").agg(F.collect_list("value").alias("windows"))
     return map_rows(
-        rows.join(copied_windows, "key", "left"), {"key": "key", "text": "text", "windows": "windows"}, f"`{key}` {kind}, n_words bigint, n_removed bigint, kept string", cut
+        rows.join(copied_windows, "key", "left"), {"key": "key", "packed": "packed", "windows": "windows"}, f"`{key}` {kind}, n_words bigint, n_removed bigint, kept string", cut
     )
 
 
