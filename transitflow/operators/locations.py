@@ -152,8 +152,10 @@ def dedup_locations_by_feed(locations_with_feed: DataFrame) -> DataFrame:
 def trips_performed(positions: DataFrame, tz: str = "America/New_York", offset_hours: int = 4) -> DataFrame:
     """Observed trips in the TIDES ``trips_performed`` shape, from raw vehicle positions.
 
-    One row per (service_date, trip_id_performed, vehicle_id) over reports with
-    trip, vehicle and time.  ``actual_trip_start`` and ``actual_trip_end`` are
+    One row per feed, trip, start date and vehicle over reports with trip,
+    vehicle and time, so equal ids of two feeds stay apart.  The trip belongs to
+    the service day of its first report, also when it runs past the end of that
+    day.  Trips without a start date are told apart by each report's service day.  ``actual_trip_start`` and ``actual_trip_end`` are
     the first and last report times; route and direction come from the
     earliest report (on ties, non-NULL values first, then the smallest); the
     start and end stops are the
@@ -165,7 +167,8 @@ def trips_performed(positions: DataFrame, tz: str = "America/New_York", offset_h
     rows = positions.where(F.col("trip_id").isNotNull() & F.col("vehicle_id").isNotNull() & ts.isNotNull())
     with_stop = F.col("stop_id").isNotNull()
     out = rows.groupBy(
-        service_date(ts, tz, offset_hours).alias("service_date"),
+        "base64url",
+        F.coalesce("start_date", F.date_format(service_date(ts, tz, offset_hours), "yyyyMMdd")).alias("_day"),
         F.col("trip_id").alias("trip_id_performed"),
         "vehicle_id",
     ).agg(
@@ -185,7 +188,8 @@ def trips_performed(positions: DataFrame, tz: str = "America/New_York", offset_h
         F.count_distinct(ts).alias("pings"),
     )
     return out.select(
-        "service_date",
+        service_date(F.col("_start"), tz, offset_hours).alias("service_date"),
+        "base64url",
         "trip_id_performed",
         "vehicle_id",
         F.col("_first.route_id").alias("route_id"),

@@ -82,8 +82,10 @@ def quarantine_invalid_positions(spark: SparkSession, root: str, target: str | N
     tagged = checks.tag_quarantine(_positions(spark, root))
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
     tagged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(target)
-    clean = spark.read.parquet(f"{target}/status=clean").drop("reason")
-    quarantined = spark.read.parquet(f"{target}/status=quarantined")
+    # One side can be empty and then has no folder, so both are read from the parent.
+    stored = spark.read.schema(tagged.withColumn("status", status).schema).parquet(target)
+    clean = stored.where("status = 'clean'").drop("reason", "status")
+    quarantined = stored.where("status = 'quarantined'").drop("status")
     publish(clean, "clean_vehicle_positions")
     publish(quarantined, "quarantined_vehicle_positions")
     return quarantined

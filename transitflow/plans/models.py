@@ -124,8 +124,8 @@ def build_all_models(spark: SparkSession, root: str) -> DataFrame:
     tides = publish(locations.to_vehicle_locations(staged), "tides_vehicle_locations")
     quality = publish(locations.flag_duplicate_locations(spark.table("tides_vehicle_locations")), "tides_vehicle_locations_quality")
     publish(locations.valid_vehicle_locations(spark.table("tides_vehicle_locations_quality")), "tides_vehicle_locations_fact")
-    publish(summaries.feed_summary(staged, sort=False), "feed_summary")
-    publish(summaries.vehicle_activity(staged, sort=False), "vehicle_activity")
+    publish(summaries.feed_summary(staged), "feed_summary")
+    publish(summaries.vehicle_activity(staged), "vehicle_activity")
     del tides, quality
     counts = [
         spark.table(name).select(F.lit(name).alias("model"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("rows"))

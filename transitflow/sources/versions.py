@@ -33,6 +33,8 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
 
 def next_version(spark: SparkSession, table: str) -> str:
     """Path for the next version of ``table``."""
-    versions = _versions(spark, table)
-    n = versions[-1][0] + 1 if versions else 0
+    fs, root, _ = _fs(spark, table)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    # Versions that a stopped write left incomplete keep their numbers.
+    n = max((int(name[2:]) + 1 for name in names if name.startswith("v=") and name[2:].isdigit()), default=0)
     return f"{table.rstrip('/')}/v={n:010d}"
