@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     Two texts are linked if the Jaccard similarity of their sets of word n-grams (A-Z in lower case) is
     at least `percent` / 100. Texts without a word, null ones too, have no n-gram and no link. Rows
-    with a null key keep a null component. No link between different texts is lost: equal sets count as
+    with a null key are left out. No link between different texts is lost: equal sets count as
     one, every other set is first compared with central texts it shares signatures with, and the
     pairs left between different groups are compared one by one, but for those that the
     n-grams found in one text alone rule out.
