@@ -16,22 +16,31 @@ from transitflow.llm.staging import staged
 KINDS = ("email", "ip", "card", "phone")
 
 #: The formats. A match starts where a run of its characters starts or where the last match ended,
-#: and possessive groups never step back, so the time stays linear in the length of a text.
+#: and possessive groups never step back, so the time stays linear in the length of a text. What
+#: stands before is only looked at behind a fitting character, as most characters fit no format.
 FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?:(?<=\G[0-9])|(?<![0-9][0-9]))[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+_SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 _MARK, _OTHER = "\x01", "\x02"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_CANDIDATE = r"(?:\G|(?<![^\x20\x09-\x0D]))[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: From a word's first digit or @ to its end; `_spans` adds the start of the word.
+_CANDIDATE = r"[0-9@][^\x20\x09-\x0D]*+"
+_WORD_START = r"[^\x20\x09-\x0D]*+$"
+#: Characters before a match that are looked at for the start of its word and for its context.
+_BEFORE = 80
 
 
-def _pieces(text: Column, pattern: str) -> Column:
-    """Cut a text at the matches of a pattern: text before, match, text between, match, and so on."""
-    clean = F.translate(text, _MARK, _OTHER)
-    return F.when(clean.rlike(pattern), F.split(F.regexp_replace(clean, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK, -1))
+def _pieces(text: Column, pattern: str, sign: str = "") -> Column:
+    """Cut a text at the matches of a pattern: text before, match, text between, match, and so on.
+
+    Null without a match. Every match holds `sign`, which is quicker to look for.
+    """
+    clean = F.when(text.contains(_MARK), F.translate(text, _MARK, _OTHER)).otherwise(text)
+    return F.when(text.contains(sign) & clean.rlike(pattern), F.split(F.regexp_replace(clean, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK, -1))
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -56,7 +65,7 @@ def _spans(pieces: Column, kind: str) -> Column:
         return F.struct(
             end.alias("at"),
             (~state["inside"]).alias("inside"),
-            F.right(piece, F.lit(60)).alias("before"),
+            F.right(piece, F.lit(_BEFORE)).alias("before"),
             F.when(state["inside"], F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"),
         )
 
@@ -64,6 +73,19 @@ def _spans(pieces: Column, kind: str) -> Column:
     return F.coalesce(F.aggregate(pieces, start, step, lambda state: state["found"]), empty)
 
 
+def _whole_word(span: Column) -> Column:
+    """Extend a span to the start of its word; one that starts further off than `before` reaches has no context."""
+    start = F.regexp_extract(span["before"], _WORD_START, 0)
+    size = F.length(start)
+    return F.struct(
+        (span["start"] - size).alias("start"),
+        span["end"].alias("end"),
+        span["kind"].alias("kind"),
+        F.concat(start, span["match"]).alias("match"),
+        F.left(span["before"], F.length(span["before"]) - size).alias("before"),
+    )
+
+
 def find_formats(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add `seeds`, the spans with a fixed format, and `candidates`, all strings with a digit or @.
 
@@ -71,7 +93,7 @@ def find_formats(docs: DataFrame, text: str = "text") -> DataFrame:
     from the left; those that fail the kind's rules (range, length, check digit) are dropped.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumns({f"_{kind}": _pieces(whole, pattern) for kind, pattern in FORMATS.items()} | {"_any": _pieces(whole, _CANDIDATE)})
+    found = docs.withColumns({f"_{kind}": _pieces(whole, pattern, _SIGNS.get(kind, "")) for kind, pattern in FORMATS.items()} | {"_any": _pieces(whole, _CANDIDATE)})
     valid = lambda kind: lambda span: _valid(kind, span["match"])
     spans = [F.filter(_spans(F.col(f"_{kind}"), kind), valid(kind)) for kind in KINDS]
     order = {kind: k for k, kind in enumerate(KINDS)}
@@ -80,7 +102,7 @@ def find_formats(docs: DataFrame, text: str = "text") -> DataFrame:
         rank = lambda s: s["start"] * 4 + F.element_at(F.create_map(*[F.lit(x) for pair in order.items() for x in pair]), s["kind"])
         return (rank(a) - rank(b)).cast("int")
 
-    return found.withColumns({"seeds": F.array_sort(F.concat(*spans), compare), "candidates": _spans(F.col("_any"), "learned")}).drop(*[f"_{k}" for k in KINDS], "_any")
+    return found.withColumns({"seeds": F.array_sort(F.concat(*spans), compare), "candidates": F.transform(_spans(F.col("_any"), "learned"), _whole_word)}).drop(*[f"_{k}" for k in KINDS], "_any")
 
 
 def _context(before: Column) -> Column:
