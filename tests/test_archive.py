@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitflow.operators import ingest
-from transitflow.operators.compaction import compact_archive, files_per_partition
+from transitflow.operators.compaction import compact_archive, files_per_partition, stage_compacted
 from transitflow.sources.archive import partition_row_counts, read_feed_archive, write_feed_archive
+from transitflow.sources.fs import FileSystem
 
 
 def _positions(spark, data_dir):
@@ -92,22 +94,37 @@ def test_compaction_keeps_rows_and_reduces_files(spark, data_dir, tmp_root):
 
 
 def test_compaction_resumes_after_a_stop(spark, data_dir, tmp_root):
-    """A staged copy left by a stopped run is reused and the swap completes."""
-    from transitflow.sources.fs import FileSystem
-
+    """A staged copy left by a stopped run is reused, and files that came in since are kept."""
     rows = _positions(spark, data_dir)
     tmp_root = f"{tmp_root}/archive"
     rows.repartition(4).write.partitionBy("date", "base64url").parquet(tmp_root)
-    staged = f"{tmp_root}/_compaction/staged-stopped-run"
-    read_feed_archive(spark, tmp_root, "vehicle_positions").write.partitionBy("date", "base64url").parquet(staged)
+    run = stage_compacted(spark, tmp_root)
     fs = FileSystem(spark, tmp_root)
     # Simulate a stop half-way through one swap: the live folder was moved aside.
-    first_date = sorted(d for d in fs.list_dirs(staged) if d.startswith("date="))[0]
-    first_key = fs.list_dirs(f"{staged}/{first_date}")[0]
-    fs.mkdirs(f"{tmp_root}/_compaction/replaced/{first_date}")
-    fs.rename(f"{tmp_root}/{first_date}/{first_key}", f"{tmp_root}/_compaction/replaced/{first_date}/{first_key}")
-    compact_archive(spark, tmp_root)
-    assert _multiset(read_feed_archive(spark, tmp_root, "vehicle_positions")) == _multiset(rows)
+    part = fs.list_partitions(f"{tmp_root}/_compaction/staged-{run}")[0]
+    fs.move(f"{tmp_root}/{part}", f"{tmp_root}/_compaction/replaced-{run}/{part}")
+    # Every partition gets further rows before the next run.
+    rows.write.mode("append").partitionBy("date", "base64url").parquet(tmp_root)
+    for _ in range(2):
+        compact_archive(spark, tmp_root)
+        assert _multiset(read_feed_archive(spark, tmp_root, "vehicle_positions")) == _multiset(rows.union(rows))
+
+
+def test_stopped_ingest_stores_no_half_partition(spark, data_dir, tmp_root, monkeypatch):
+    """Without the final renames nothing counts as stored, and the next run loads every partition."""
+    rows = _positions(spark, data_dir)
+    plan = rows.select(F.lit("vehicle_positions").alias("feed_type"), "date", "base64url").distinct()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "for_each", stop)
+        with pytest.raises(RuntimeError):
+            ingest.ingest_partitions(spark, plan, {"vehicle_positions": rows}, tmp_root)
+    statuses = ingest.ingest_partitions(spark, plan, {"vehicle_positions": rows}, tmp_root)
+    assert statuses.where("status != 'loaded'").isEmpty()
+    assert _multiset(read_feed_archive(spark, f"{tmp_root}/vehicle_positions", "vehicle_positions")) == _multiset(rows)
 
 
 def test_compaction_keeps_extra_columns(spark, data_dir, tmp_root):

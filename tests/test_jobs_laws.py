@@ -142,9 +142,29 @@ def test_prediction_upsert_in_two_steps_equals_one(spark, root, tmp_root):
     early, late = tu.where(F.col("date") <= days[len(days) // 2]), tu.where(F.col("date") > days[len(days) // 2])
     table = f"{tmp_root}/predictions"
     # Newer snapshots first, older ones late: an old snapshot must never win.
-    upsert_versioned(spark, trips.latest_prediction_rows(late), table, trips.merge_prediction_rows)
-    merged = upsert_versioned(spark, trips.latest_prediction_rows(early), table, trips.merge_prediction_rows)
+    merge = lambda rows: upsert_versioned(spark, rows, table, trips.latest_prediction_rows, trips.merge_prediction_rows)
+    merge(late)
+    # A stopped write leaves a version without its record; it blocks nothing and is not read.
+    tu.limit(5).write.parquet(f"{table}/v=0000000001")
+    merge(early)
+    merged = merge(tu)  # all dates are merged, so nothing changes
     cols = ["base64url", "trip_id", "start_date", "stop_sequence", "feed_timestamp", "predictions"]
     got = sorted(map(tuple, trips.present_predictions(merged).select(*cols).collect()), key=repr)
     exp = sorted(map(tuple, trips.trip_latest_predictions(tu).select(*cols).collect()), key=repr)
     assert got == exp
+
+
+def test_merge_with_an_epoch_beyond_all_instants_adds_no_key_twice(spark, root, tmp_root):
+    from transitflow.operators import incremental
+    from transitflow.sources.archive import read_feed_archive
+
+    raw = read_feed_archive(spark, f"{root}/vehicle_positions.parquet", "vehicle_positions", with_row_id=True)
+    row = raw.where("timestamp is not null and vehicle_id is not null").limit(1)
+    day = lambda n: F.date_add(F.lit("2026-01-01").cast("date"), n)
+    # Made up: the same ping in two days, and on the second day also an epoch in nanoseconds.
+    odd = row.withColumn("timestamp", F.lit(1_767_225_600_000_000_000).cast(raw.schema["timestamp"].dataType))
+    made = row.withColumn("date", day(0)).union(row.withColumn("date", day(1))).union(odd.withColumn("date", day(1)))
+    path = f"{tmp_root}/made"
+    made.write.parquet(path)
+    merged = incremental.merge_archive(spark, spark.read.parquet(path), f"{tmp_root}/fact")
+    assert merged.count() == 2

@@ -1,18 +1,18 @@
 """Compaction of a feed archive: fewer, larger files per partition, same rows.
 
-1. Stage: one Spark job rewrites the whole archive into a fresh
-   ``<root>/_compaction/staged-<id>`` folder (Spark's partition discovery
+1. Stage: the files of the archive are listed in ``<root>/_compaction/files-<id>``, and one Spark
+   job rewrites them into ``<root>/_compaction/staged-<id>`` (Spark's partition discovery
    skips folders starting with ``_``), clustering rows by partition with a rebalance hint so
    each partition gets few files while a hot partition is still split across
    tasks.  The job's ``_SUCCESS`` marker says the staged copy is complete.
 2. Swap: for each staged partition folder, the live folder is renamed into
-   ``<root>/_compaction/replaced/...`` and the staged folder renamed into its
-   place.  Renames are metadata operations, one pair per partition.
+   ``<root>/_compaction/replaced-<id>`` and the staged folder renamed into its
+   place.  Files that are not in the list arrived after it was made and move back beside the
+   compacted ones.
 3. Restart: a complete staged copy is reused; swaps already done are skipped
-   and a half-done swap (live folder moved away, staged not yet moved) is
-   finished.  An incomplete staged copy is ignored and a new one is built.
+   and half-done ones are finished.  An incomplete staged copy is ignored and a new one is built.
 
-Replaced files are kept under ``_compaction/replaced`` for the operator to
+Replaced files are kept under ``_compaction/replaced-<id>`` for the operator to
 remove after checking the result; nothing from the input archive is deleted.
 On HDFS and local disks each rename is atomic, so a reader lists either the
 old or the new folder; between the two renames of one partition there is a
@@ -21,10 +21,13 @@ window of two metadata calls in which the partition is absent.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transitflow.sources.archive import partition_row_counts, read_feed_archive
-from transitflow.sources.fs import FileSystem
+from transitflow.sources.fs import FileSystem, for_each
 
 
 def _archive_rows(spark: SparkSession, root: str, feed_type: str) -> DataFrame:
@@ -44,43 +47,56 @@ def _archive_rows(spark: SparkSession, root: str, feed_type: str) -> DataFrame:
     return spark.read.schema(StructType(declared.fields + extra)).parquet(root)
 
 
-def _complete_staging(fs: FileSystem, work: str) -> str | None:
+def _complete_run(fs: FileSystem, work: str) -> str | None:
+    """Id of a run that was stopped after its staged copy was complete."""
     for name in sorted(fs.list_dirs(work)):
-        if name.startswith("staged-") and fs.exists(f"{work}/{name}/_SUCCESS"):
-            return f"{work}/{name}"
+        run = name.removeprefix("staged-")
+        if run != name and fs.exists(f"{work}/{name}/_SUCCESS") and fs.exists(f"{work}/files-{run}/_SUCCESS"):
+            return run
     return None
 
 
+def stage_compacted(spark: SparkSession, root: str, feed_type: str = "vehicle_positions") -> str:
+    """Write the compacted copy of an archive beside it; return the id of this run."""
+    run = uuid.uuid4().hex
+    rows = _archive_rows(spark, root, feed_type)
+    # The names that the planner has listed for this read, so exactly the files that are copied.
+    names = [("/".join(unquote(path).split("/")[-3:]),) for path in rows.inputFiles()]
+    spark.createDataFrame(names, "file string").write.parquet(f"{root}/_compaction/files-{run}")
+    rows.hint("rebalance", "date", "base64url").write.partitionBy("date", "base64url").parquet(f"{root}/_compaction/staged-{run}")
+    return run
+
+
 def compact_archive(spark: SparkSession, root: str, feed_type: str = "vehicle_positions") -> DataFrame:
     """Compact every (date, base64url) partition of the archive at ``root``; return rows per partition."""
-    import uuid
-
     root = root.rstrip("/")
     fs = FileSystem(spark, root)
     work = f"{root}/_compaction"
-    staged = _complete_staging(fs, work)
-    made_here = staged is None
-    if staged is None:
-        # A fresh folder per run; an unfinished copy from a stopped run is
-        # left untouched and simply not used.
-        staged = f"{work}/staged-{uuid.uuid4().hex}"
-        rows = _archive_rows(spark, root, feed_type)
-        rows.hint("rebalance", "date", "base64url").write.partitionBy("date", "base64url").parquet(staged)
-    for date_dir in fs.list_dirs(staged):
-        for key_dir in fs.list_dirs(f"{staged}/{date_dir}"):
-            part = f"{date_dir}/{key_dir}"
-            live, backup = f"{root}/{part}", f"{work}/replaced/{part}"
-            if fs.exists(live):
-                fs.mkdirs(f"{work}/replaced/{date_dir}")
-                if not fs.rename(live, backup):
-                    raise OSError(f"could not move {live} aside")
-            if not fs.rename(f"{staged}/{part}", live):
-                raise OSError(f"could not move compacted {part} into place")
-    if made_here:
-        fs.delete(staged)
-    else:
+    resumed = _complete_run(fs, work)
+    run = resumed or stage_compacted(spark, root, feed_type)
+    staged, replaced = f"{work}/staged-{run}", f"{work}/replaced-{run}"
+    copied = {r.file for r in spark.read.parquet(f"{work}/files-{run}").collect()}
+
+    def swap(part: str) -> None:
+        new, live, old = f"{staged}/{part}", f"{root}/{part}", f"{replaced}/{part}"
+        if fs.exists(new):
+            if fs.exists(live) and not fs.exists(old):
+                fs.move(live, old)
+            if fs.exists(live):  # files came in while a stopped run had the folder moved aside
+                for name in fs.list_files(new):
+                    fs.move(f"{new}/{name}", f"{live}/{name}")
+            else:
+                fs.move(new, live)
+        for name in fs.list_files(old):
+            if f"{part}/{name}" not in copied:
+                fs.move(f"{old}/{name}", f"{live}/{name}")
+
+    for_each(swap, sorted({*fs.list_partitions(staged), *fs.list_partitions(replaced)}))
+    if resumed:
         # Mark the resumed copy as used up so a later run stages afresh.
         fs.rename(f"{staged}/_SUCCESS", f"{staged}/_SWAPPED")
+    else:
+        fs.delete(staged)
     return partition_row_counts(read_feed_archive(spark, root, feed_type))
 
 

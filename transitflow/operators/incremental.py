@@ -82,7 +82,9 @@ def merge_batch(
     )
     if folders:
         # Epoch seconds, not instants: millisecond values are out of Python's date range.
-        bounds = raw.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        # Epochs that no instant can hold give untimed keys, which are always compared.
+        timed = F.when(epoch_to_instant(F.col("timestamp")).isNotNull(), F.col("timestamp"))
+        bounds = raw.agg(F.min(timed).alias("lo"), F.max(timed).alias("hi")).first()
         in_range = F.col("event_timestamp").isNull()
         if bounds.lo is not None:
             in_range = in_range | F.col("event_timestamp").between(

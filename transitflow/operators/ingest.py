@@ -8,6 +8,8 @@ partition is written, so a later listing cannot change them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from transitflow.operators.catalog import _resolved_requests
 from transitflow.schemas import FEED_TYPES
 from transitflow.session import scratch_path
 from transitflow.sources.archive import read_feed_archive, write_feed_archive
+from transitflow.sources.fs import FileSystem, for_each
 
 PARTITION = ("feed_type", "date", "base64url")
 PLAN_COLUMNS = ("request_id", "feed_type", "system_id", "base64url", "date", "path")
@@ -159,9 +162,9 @@ def ingest_partitions(
 
     Steps: list what the target already stores (plus ``known_files`` if
     given), decide every partition's status and store the status table,
-    then append each feed type's loaded partitions (they are known not to be
-    stored, and appending removes nothing, not even leftover temporary files).  A rerun (or a
-    restart after a stop) finds the written partitions stored and skips them.
+    then write each feed type's loaded partitions to a folder that readers skip and
+    rename every partition into place when all are complete.  So a partition is stored whole or
+    not at all, and a rerun (or a restart after a stop) skips the stored ones and loads the others.
     Returns the stored status table.
     """
     files = list_archive_files(spark, target_root)
@@ -172,10 +175,22 @@ def ingest_partitions(
     statuses.write.mode("errorifexists").parquet(status_path)
     decided = spark.read.parquet(status_path)
     loaded = decided.where(F.col("status") == "loaded").select(*PARTITION)
+    fs = FileSystem(spark, target_root)
+    run = uuid.uuid4().hex
+    incoming, leftovers = (f"{target_root.rstrip('/')}/_{name}-{run}" for name in ("incoming", "leftovers"))
     for feed_type, rows in sources.items():
         todo = loaded.where(F.col("feed_type") == feed_type).select("date", "base64url")
         picked = rows.join(todo, ["date", "base64url"], "left_semi")
-        write_feed_archive(picked, target_root, feed_type, mode="append")
+        written = write_feed_archive(picked, incoming, feed_type, mode="append")
+
+        def publish(part: str, feed_type=feed_type, written=written) -> None:
+            live = f"{target_root.rstrip('/')}/{feed_type}/{part}"
+            if fs.exists(live):  # without a Parquet file, as the partition was not stored
+                fs.move(live, f"{leftovers}/{feed_type}/{part}")
+            fs.move(f"{written}/{part}", live)
+
+        for_each(publish, fs.list_partitions(written))
+    fs.delete(incoming)
     return decided
 
 

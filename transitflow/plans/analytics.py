@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitflow.operators import alerts, checks, locations, reconcile, staging, summaries, trips, vehicles
 from transitflow.plans.tables import catalog_table, feed, publish
 from transitflow.session import scratch_path
+from transitflow.sources.versions import latest_version, merged_dates, next_version
 
 
 def _positions(spark: SparkSession, root: str) -> DataFrame:
@@ -123,22 +124,34 @@ def trip_latest_predictions(spark: SparkSession, root: str, table: str | None =
     root by default).  Each call merges the trip updates it is given with the
     latest complete version, newest snapshot winning and counts adding up,
     and writes the next version, so an interrupted merge leaves the previous
-    version readable.  Pass the same ``table`` with only new updates to keep
-    it current.
+    version readable.  Folder dates arrive whole, so dates that the table has merged already are
+    skipped, and running the same merge again changes nothing.
     """
     table = table or scratch_path(spark, "latest-predictions")
-    merged = upsert_versioned(spark, trips.latest_prediction_rows(_updates(spark, root)), table, trips.merge_prediction_rows)
+    merged = upsert_versioned(spark, _updates(spark, root), table, trips.latest_prediction_rows, trips.merge_prediction_rows)
     return trips.present_predictions(merged)
 
 
-def upsert_versioned(spark: SparkSession, updates: DataFrame, table: str, merge) -> DataFrame:
-    """Merge ``updates`` into the latest version of ``table`` and write the next version."""
-    from transitflow.sources.versions import latest_version, next_version
+def upsert_versioned(spark: SparkSession, updates: DataFrame, table: str, reduce, merge) -> DataFrame:
+    """Merge the folder dates of ``updates`` that ``table`` does not hold yet, and write its next version.
 
+    ``reduce`` turns updates into rows of the table, and ``merge`` joins stored and new rows.
+    """
     current = latest_version(spark, table)
-    merged = updates if current is None else merge(spark.read.parquet(current), updates)
+    dates = updates.select("date").distinct()
+    if current is None:
+        merged = reduce(updates)
+    else:
+        done = merged_dates(spark, current)
+        known = done.select(F.col("date").alias("_done"))
+        new = updates.join(known, F.col("date").eqNullSafe(F.col("_done")), "left_anti")
+        if new.isEmpty():
+            return spark.read.parquet(current)
+        merged = merge(spark.read.parquet(current), reduce(new))
+        dates = dates.union(done).distinct()
     target = next_version(spark, table)
     merged.write.mode("errorifexists").parquet(target)
+    dates.write.parquet(f"{target}/_dates")
     return spark.read.parquet(target)
 
 

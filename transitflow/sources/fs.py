@@ -5,6 +5,9 @@ Only metadata operations run on the driver; data always moves in Spark jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -20,9 +23,6 @@ class FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
-    def is_file(self, p: str) -> bool:
-        return self.exists(p) and bool(self._fs.getFileStatus(self._path(p)).isFile())
-
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self._path(p))
 
@@ -42,5 +42,18 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(p)) if s.isFile()]
 
-    def touch(self, p: str) -> None:
-        self._fs.create(self._path(p), True).close()
+    def list_partitions(self, root: str) -> list[str]:
+        """The folders two levels below `root`, as `date=.../base64url=...`."""
+        return [f"{day}/{key}" for day in self.list_dirs(root) for key in self.list_dirs(f"{root}/{day}")]
+
+    def move(self, src: str, dst: str) -> None:
+        """Rename a file or folder; the folder above `dst` is made if it is missing."""
+        self.mkdirs(dst.rsplit("/", 1)[0])
+        if not self.rename(src, dst):
+            raise OSError(f"could not move {src} to {dst}")
+
+
+def for_each(function: Callable[[str], None], names: Iterable[str]) -> None:
+    """Call `function` for each name, several at a time, as metadata calls mostly wait."""
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(function, names))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -19,8 +19,8 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            # The record of merged dates is written last.
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_dates/_SUCCESS")):
                 out.append((int(name[2:]), status.getPath().toString()))
     return sorted(out)
 
@@ -31,6 +31,11 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return versions[-1][1] if versions else None
 
 
+def merged_dates(spark: SparkSession, version: str) -> DataFrame:
+    """Folder dates whose rows a version holds, in the column `date`."""
+    return spark.read.schema("date date").parquet(f"{version}/_dates")
+
+
 def next_version(spark: SparkSession, table: str) -> str:
     """Path for the next version of ``table``."""
     fs, root, _ = _fs(spark, table)
