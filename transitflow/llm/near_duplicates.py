@@ -24,7 +24,7 @@ from transitflow.operators.graph import connected_components
 
 _BAND = 1.3
 #: Rounds of comparing texts with hubs. They only save work: the pairs left over are all compared.
-_STAR_ROUNDS = 6
+_STAR_ROUNDS = 3
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +203,7 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         groups = _grouped(members, links)
         if new.isEmpty():
             break
-    return links.union(_compare(_open_pairs(members.join(groups, "node"), sets, percent), sets, percent))
+    return links.union(staged(_compare(_open_pairs(members.join(groups, "node"), sets, percent), sets, percent), "links"))
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -226,9 +226,13 @@ def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     grams = sets.join(opened.select("node").distinct(), "node", "left_semi").select("node", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     alone = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).where("texts = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
     sizes = sets.select("node", F.size("grams").alias("size")).join(alone, "node", "left").fillna(0, ["alone"])
-    # The bound is loosest for the smallest partner, of percent / 100 of the size.
+    # The bound is loosest for the smallest partner: percent / 100 of the size, or the smallest there is.
     slack = F.col("size") * (100 - percent) / 100
-    able = staged(opened.join(sizes.where(F.col("alone") <= slack), "node"), "able")
+    sized = staged(opened.join(sizes.where(F.col("alone") <= slack), "node"), "sized")
+    partner = F.greatest(F.col("least"), F.col("size") * percent / 100)
+    fits = 2 * F.col("alone") - F.col("size") + partner <= (F.col("size") + partner) * (100 - percent) / (100 + percent)
+    smallest = sized.groupBy("value").agg(F.min("size").alias("least"))
+    able = staged(sized.join(smallest, "value").where(fits).drop("least"), "able")
     able = able.join(several(able), "value")
     a, b = (able.select("value", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "alone")]) for side in "ab")
     most = (F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent)
