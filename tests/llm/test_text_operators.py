@@ -16,7 +16,7 @@ from transitflow.llm.decontamination import find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
 from transitflow.llm.licenses import TEMPLATES, scan_licenses
 from transitflow.llm.near_duplicates import near_duplicates
-from transitflow.llm.personal_data import find_personal_data, redact
+from transitflow.llm.personal_data import find_formats, find_personal_data, redact
 from transitflow.llm.pitman_yor import fit_pitman_yor, score_texts
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
 from transitflow.llm.quality_rules import judge_measured, text_measures
@@ -157,3 +157,24 @@ def test_empty_tables_give_empty_results(spark, rows):
     assert judge_measured(text_measures(docs)).count() == 0
     model, words = fit_pitman_yor(docs)
     assert score_texts(docs, model, words).count() == 0
+
+
+def test_formats_are_found_as_plain_patterns_find_them(spark):
+    """Random strings of the characters that formats are made of, against Python's regular expressions."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    fits = {
+        "email": lambda match: True,
+        "ip": lambda match: all(int(part) <= 255 for part in match.split(".")),
+        "phone": lambda match: 9 <= sum(c.isdigit() for c in match) <= 15,
+    }
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("1234a.@+ -é\x01", [4, 4, 4, 4, 3, 9, 2, 2, 2, 1, 1, 1], k=draw.randint(1, 60))) for _ in range(4000)]
+    found = find_formats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", "seeds").collect()
+    for row in found:
+        got = {(s.kind, s.start, s.end) for s in row.seeds if s.kind != "card"}
+        wanted = {(kind, m.start(), m.end()) for kind, p in patterns.items() for m in re.finditer(p, texts[row.doc_id]) if fits[kind](m[0])}
+        assert got == wanted, texts[row.doc_id]
