@@ -45,7 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it, else the
-    SparkContext's checkpoint folder, else ``<warehouse>/_transitflow``.
+    SparkContext's checkpoint folder, else ``<warehouse>/_transitflow``; on a
+    cluster, a warehouse in a machine's own file system is refused.
     The SparkContext checkpoint folder is set to the result when it was unset,
     so ``DataFrame.checkpoint()`` works afterwards.
     """
@@ -55,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = warehouse.rstrip("/") + "/_transitflow"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
