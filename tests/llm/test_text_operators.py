@@ -17,7 +17,7 @@ from transitflow.llm.language import fit_language_model, predict_languages
 from transitflow.llm.licenses import TEMPLATES, scan_licenses
 from transitflow.llm.near_duplicates import near_duplicates
 from transitflow.llm.personal_data import find_formats, find_personal_data, redact
-from transitflow.llm.pitman_yor import fit_pitman_yor, score_texts
+from transitflow.llm.pitman_yor import fit_pitman_yor, sample_tables, score_texts
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
 from transitflow.llm.quality_rules import judge_measured, text_measures
 from transitflow.llm.shared_passages import remove_shared_passages
@@ -178,3 +178,19 @@ def test_formats_are_found_as_plain_patterns_find_them(spark):
         got = {(s.kind, s.start, s.end) for s in row.seeds if s.kind != "card"}
         wanted = {(kind, m.start(), m.end()) for kind, p in patterns.items() for m in re.finditer(p, texts[row.doc_id]) if fits[kind](m[0])}
         assert got == wanted, texts[row.doc_id]
+
+
+def test_busy_dishes_open_as_many_tables_as_one_by_one():
+    random = np.random.default_rng(4)
+    for weight, customers, discount in ((10.0, 500, 0.5), (40.0, 3000, 0.5), (400.0, 2000, 0.8)):
+        plain = np.ones(400)
+        for seated in range(1, customers):
+            plain += random.random(400) * (weight + seated - discount * plain) < weight
+        drawn = sample_tables(np.arange(400), np.full(400, customers), np.full(400, weight), discount, 1)
+        assert abs(drawn.mean() / plain.mean() - 1) < 0.03
+        assert 0.7 < drawn.std() / plain.std() < 1.4
+
+
+def test_steps_of_seating_do_not_follow_the_customers():
+    tables = sample_tables(np.arange(3), np.array([10**9, 10**9, 5]), np.array([1e6, 2.0, 3.0]), 0.5, 0)
+    assert (tables >= 1).all() and tables[0] > 10**6
