@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.operators import alerts, checks, locations, reconcile, staging, summaries, trips, vehicles
+from transitflow.operators import alerts, checks, locations, performance, reconcile, staging, summaries, trips, vehicles
 from transitflow.plans.tables import catalog_table, feed, publish
 from transitflow.session import scratch_path
 from transitflow.sources.versions import latest_version, merged_dates, next_version
@@ -234,3 +234,23 @@ def sample_positions_per_feed_day(spark: SparkSession, root: str, fraction: floa
     from transitflow.operators.sampling import bernoulli_sample
 
     return bernoulli_sample(feed(spark, root, "vehicle_positions", with_row_id=True), fraction, seed)
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of predicted arrivals per agency, system, route and lead time."""
+    return performance.prediction_accuracy(feed(spark, root, "trip_updates"), feed(spark, root, "vehicle_positions"), catalog_table(spark, root, "feed_inventory"))
+
+
+def tides_stop_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Planned and performed stops of every trip in the TIDES stop_visits shape."""
+    return performance.stop_visits_performed(feed(spark, root, "trip_updates"), feed(spark, root, "vehicle_positions"), catalog_table(spark, root, "feed_inventory"))
+
+
+def stop_to_stop_running_times(spark: SparkSession, root: str) -> DataFrame:
+    """Running times between consecutive stops by route and hour of day."""
+    return performance.running_times(feed(spark, root, "vehicle_positions"))
+
+
+def vehicle_schedule_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """How early or late each vehicle was at every ping, as trip updates told it by then."""
+    return performance.schedule_deviation(feed(spark, root, "vehicle_positions"), feed(spark, root, "trip_updates"), catalog_table(spark, root, "feed_inventory"))
