@@ -141,6 +141,15 @@ def test_language_model_beats_single_words_on_held_out_texts(rows):
     assert {r["n_tokens"] for r in scores if r["doc_id"] < 200} == {1}
 
 
+def test_scores_do_not_depend_on_which_pairs_are_sent_to_the_tasks(rows):
+    docs = rows([(k, prose(k, 60, 40)) for k in range(60)] + ODD)
+    found = []
+    for pairs_kept in (1 << 19, 1000, 1):
+        model, words = fit_pitman_yor(docs, pairs_kept=pairs_kept)
+        found.append({r["doc_id"]: (r["n_tokens"], r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in score_texts(docs, model, words).collect()})
+    assert found[0] == found[1] == found[2]
+
+
 def test_licences_are_matched_and_inherited(spark):
     files = [("p/LICENSE", "Released under the MIT License."), ("p/a/b/x", "code"), ("p/a/y", "x\nLicensed under the Apache License, Version 2.0."), ("q/z", None)]
     found = scan_licenses(spark.createDataFrame(files, "path string, text string"), spark.createDataFrame(TEMPLATES, "license string, text string"))
