@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from transitflow.llm.bpe import decode_ids, encode_texts
-from transitflow.llm.decontamination import find_benchmark_copies
+from transitflow.llm.decontamination import PassageIndex, find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
 from transitflow.llm.licenses import TEMPLATES, scan_licenses
 from transitflow.llm.near_duplicates import near_duplicates
@@ -94,6 +94,16 @@ def test_edited_benchmark_passages_are_found(spark, rows):
     assert set(found) == {(8, 7), (9, 7)} and found[8, 7] == 0 and found[9, 7] > 0
 
 
+def test_passages_are_found_in_texts_that_begin_or_end_inside_them():
+    passage = prose(1, 60)[:200]
+    index = PassageIndex.build([(7, passage)], 0.08)
+    parts = [passage[k:] for k in range(17)] + [passage[: 200 - k] for k in range(17)]
+    parts = [p for p in parts if p == p.strip()]
+    for texts in (parts, [x for p in parts for x in (prose(2, 90), p)]):  # alone and behind other texts
+        assert {texts[found[0]] for found in index.search(texts)} == set(parts)
+    assert all(index.search([p]) for p in parts)
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(rows, words, percent):
     texts = list(ODD)

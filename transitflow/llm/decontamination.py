@@ -39,6 +39,7 @@ class PassageIndex:
 
     ids: list
     codes: list[np.ndarray]
+    sizes: np.ndarray
     edits: np.ndarray
     least: np.ndarray
     grams: np.ndarray
@@ -59,7 +60,7 @@ class PassageIndex:
         places = np.concatenate([np.arange(len(g)) for g in grams]) if grams else owners
         filled = np.zeros(1 << 22, bool)
         filled[joined & np.uint64((1 << 22) - 1)] = True
-        return PassageIndex([i for i, _ in kept], [c for _, c in kept], edits, sizes + 1 - Q * (edits + 1), joined[order], owners[order], places[order], filled)
+        return PassageIndex([i for i, _ in kept], [c for _, c in kept], sizes, edits, sizes + 1 - Q * (edits + 1), joined[order], owners[order], places[order], filled)
 
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(text, passage, start, end, edits) of each copy; places are in the text as `_codes` has it."""
@@ -78,24 +79,25 @@ class PassageIndex:
             return []
         entry = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(first, hits)
         owner = self.owners[entry]
-        diagonal = np.repeat(at, hits) - self.places[entry] + (1 << 20)
+        text = np.searchsorted(offsets, at, "right") - 1
+        # Places are counted within each text, so a copy can begin before the text does.
+        diagonal = np.repeat(at - offsets[text], hits) - self.places[entry] + self.sizes[owner]
         width = self.edits[owner] + 1
         # Bands are two widths wide and start one width apart, so one of them has the whole copy.
-        band = diagonal // width
-        keys = np.concatenate([owner << 40 | band, owner << 40 | (band - 1)])
-        found, counts = np.unique(keys, return_counts=True)
+        band = diagonal // width + 1
+        pairs, pair = np.unique(np.repeat(text, hits) << 32 | owner, return_inverse=True)
+        found, counts = np.unique(np.concatenate([pair << 32 | band, pair << 32 | (band - 1)]), return_counts=True)
         best: dict[tuple[int, int, int], tuple[int, int, int, int, int]] = {}
-        for key in found[counts >= self.least[found >> 40]].tolist():
-            passage, band = key >> 40, key & ((1 << 40) - 1)
-            width = int(self.edits[passage]) + 1
-            low = band * width - (1 << 20)
-            size, budget = len(self.codes[passage]), width - 1
-            text = int(np.searchsorted(offsets, min(max(low + width, 0), len(data) - 1), "right")) - 1
-            begin = max(int(offsets[text]), low - budget)
-            end = min(int(offsets[text + 1]) - 1, low + 2 * width + size + budget)
+        for key in found[counts >= self.least[pairs[found >> 32] & 0xFFFFFFFF]].tolist():
+            text, passage = divmod(int(pairs[key >> 32]), 1 << 32)
+            size, budget = len(self.codes[passage]), int(self.edits[passage])
+            low = ((key & 0xFFFFFFFF) - 1) * (budget + 1) - size
+            first, last = int(offsets[text]), int(offsets[text + 1]) - 1
+            begin = max(first, first + low - budget)
+            end = min(last, first + low + 2 * (budget + 1) + size + budget)
             cost, start, stop = align(self.codes[passage], data[begin:end], budget)
             if cost <= budget:
-                place = begin - int(offsets[text])
+                place = begin - first
                 spot = (text, passage, (place + start) // max(size // 2, 1))
                 if spot not in best or cost < best[spot][4]:
                     best[spot] = (text, passage, place + start, place + stop, cost)
