@@ -94,6 +94,20 @@ def test_edited_benchmark_passages_are_found(spark, rows):
     assert set(found) == {(8, 7), (9, 7)} and found[8, 7] == 0 and found[9, 7] > 0
 
 
+def test_identifiers_in_groups_are_learned_whole(rows):
+    # Made-up addresses and numbers.
+    known = [(k, f"please call +1 555 010 99{k} or +1 555 010 88{k} today") for k in range(10, 30)]
+    texts = {
+        1: ("please call (555) 010 9999", "please call <learned>"),
+        2: ("please call 555 - 010 9999 or 010 8888 today", "please call <learned> or <learned> today"),
+        3: ("please call 555 0100 / a.b@mail.example.com now", "please call <learned> <email> now"),
+        4: ("we saw 12 of 30 birds", "we saw 12 of 30 birds"),
+    }
+    docs = rows(known + [(k, text) for k, (text, _) in texts.items()])
+    found = find_personal_data(docs).where("doc_id < 10").join(docs, "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("t"))
+    assert {r["doc_id"]: r["t"] for r in found.collect()} == {k: hidden for k, (_, hidden) in texts.items()}
+
+
 def test_passages_are_found_in_texts_that_begin_or_end_inside_them():
     passage = prose(1, 60)[:200]
     index = PassageIndex.build([(7, passage)], 0.08)

@@ -27,8 +27,12 @@ FORMATS = {
 _SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 _MARK, _OTHER = "\x01", "\x02"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: From a word's first digit or @ to its end; `_spans` adds the start of the word.
-_CANDIDATE = r"[0-9@][^\x20\x09-\x0D]*+"
+#: From a word's first digit or @ to its end, and on over further such words of the line that only
+#: spaces or signs part from it; `_whole_word` adds the start of the first word.
+_CANDIDATE = (
+    r"[0-9@][^\x20\x09-\x0D]*+"
+    r"(?:(?:[\x20\x09]++[^\x20\x09-\x0D\p{L}0-9@]*+)++[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)*+"
+)
 _WORD_START = r"[^\x20\x09-\x0D]*+$"
 #: Characters before a match that are looked at for the start of its word and for its context.
 _BEFORE = 80
@@ -56,7 +60,10 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _spans(pieces: Column, kind: str) -> Column:
-    """Place and text of each match; `before` has the end of the text between it and the last one."""
+    """Place and text of each match; `before` has the end of the text before it.
+
+    Earlier matches, with the starts of their words, stand in `before` as a single 0 each.
+    """
     empty = F.array().cast("array<struct<start:int,end:int,kind:string,match:string,before:string>>")
 
     def step(state: Column, piece: Column) -> Column:
@@ -65,7 +72,7 @@ def _spans(pieces: Column, kind: str) -> Column:
         return F.struct(
             end.alias("at"),
             (~state["inside"]).alias("inside"),
-            F.right(piece, F.lit(_BEFORE)).alias("before"),
+            F.when(state["inside"], F.concat(F.regexp_replace(state["before"], _WORD_START, ""), F.lit("0"))).otherwise(F.right(F.concat(state["before"], F.right(piece, F.lit(_BEFORE))), F.lit(_BEFORE))).alias("before"),
             F.when(state["inside"], F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"),
         )
 
@@ -88,6 +95,7 @@ def _whole_word(span: Column) -> Column:
 
 def find_formats(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add `seeds`, the spans with a fixed format, and `candidates`, all strings with a digit or @.
+    Words that only spaces or signs part are one candidate.
 
     Spans count characters; ends are exclusive. Matches of one kind never overlap and are taken
     from the left; those that fail the kind's rules (range, length, check digit) are dropped.
@@ -105,6 +113,29 @@ def find_formats(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.withColumns({"seeds": F.array_sort(F.concat(*spans), compare), "candidates": F.transform(_spans(F.col("_any"), "learned"), _whole_word)}).drop(*[f"_{k}" for k in KINDS], "_any")
 
 
+def _overlaps(span: Column) -> Column:
+    return F.exists("seeds", lambda s: (s["start"] < span["end"]) & (s["end"] > span["start"]))
+
+
+def _outside_seeds(span: Column) -> Column:
+    """The parts of a candidate, as whole words with a digit or @, that no seed touches."""
+    empty = F.array().cast("array<struct<start:int,end:int>>")
+    part = lambda start, end: F.when(start < end, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(empty)
+    within = F.filter("seeds", lambda s: (s["start"] < span["end"]) & (s["end"] > span["start"]))
+    step = lambda state, s: F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["parts"], part(state["at"], s["start"])).alias("parts"))
+    parts = F.aggregate(within, F.struct(span["start"].alias("at"), empty.alias("parts")), step, lambda state: F.concat(state["parts"], part(state["at"], span["end"])))
+    inner = lambda p: F.substring(span["match"], p["start"] - span["start"] + 1, p["end"] - p["start"])
+    touching = lambda text: F.length(F.regexp_extract(text, r"^[^\x20\x09-\x0D]*+[\x20\x09-\x0D]*+", 0))
+
+    def trim(p: Column) -> Column:
+        start = p["start"] + F.when(p["start"] > span["start"], touching(inner(p))).otherwise(0)
+        end = p["end"] - F.when(p["end"] < span["end"], touching(F.reverse(inner(p)))).otherwise(0)
+        return F.struct(start.alias("start"), end.alias("end"), span["kind"].alias("kind"))
+
+    whole = F.array(F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind")))
+    return F.when(_overlaps(span), F.filter(F.transform(parts, trim), lambda p: (p["start"] < p["end"]) & inner(p).rlike("[0-9@]"))).otherwise(whole)
+
+
 def _context(before: Column) -> Column:
     """The last two words before a string, in lower case without signs; null without two words."""
     words = F.regexp_extract(F.lower(before), r"(\p{L}+)[^\p{L}]+(\p{L}+)[^\p{L}\n]{0,3}$", 0)
@@ -123,7 +154,7 @@ def learn_contexts(found: DataFrame, rounds: int = 3, least_score: float = 0.9,
     edge = found.select(seeds.alias("seeds"), F.explode("candidates").alias("c")).select(
         _context(F.col("c.before")).alias("context"),
         F.xxhash64("c.match").alias("string"),
-        F.exists("seeds", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))).cast("int").alias("seed"),
+        _overlaps(F.col("c")).cast("int").alias("seed"),
     )
     edges = staged(edge.where("context is not null").groupBy("context", "string").agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("uses")), "contexts")
     strings = edges.groupBy("string").agg(F.max("seed").cast("double").alias("worth"), F.max("seed").alias("sure"))
@@ -149,11 +180,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     contexts = learn_contexts(found)
     new = (
         found.select("key", "digest", "seeds", F.explode("candidates").alias("c"))
-        .where(~F.exists("seeds", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))))
-        .withColumn("context", _context(F.col("c.before")))
+        .select("key", "digest", _context(F.col("c.before")).alias("context"), _outside_seeds(F.col("c")).alias("parts"))
         .join(contexts, "context", "left_semi")
+        .select("key", "digest", F.explode("parts").alias("part"))
         .groupBy("key", "digest")
-        .agg(F.collect_set(F.struct(F.col("c.start").alias("start"), F.col("c.end").alias("end"), F.col("c.kind").alias("kind"))).alias("new"))
+        .agg(F.collect_set("part").alias("new"))
         .select(F.col("key").alias("_key"), F.col("digest").alias("_digest"), "new")
     )
     both = found.join(new, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest")), "left")
