@@ -16,29 +16,43 @@ from transitflow.llm.staging import staged
 from transitflow.plans.tables import table_path
 
 
+#: The key that each stage gives its rows, as ids of documents can be null or repeated.
+ROW = "_row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Store the rows with a key of their own, so that every later read finds the same keys."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    measured = staged(text_measures(docs.select("doc_id", "text")).drop("text"), "text-measures")
-    return docs.join(judge_measured(measured).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = keyed(docs)
+    measured = staged(text_measures(rows.select(ROW, "text")).drop("text"), "text-measures")
+    return rows.join(judge_measured(measured).where("kept").select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near copies: the one with the smallest id, nulls last."""
+    rows = keyed(docs)
+    groups = near_duplicates(rows, key=ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    copies = find_benchmark_copies(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    rows = keyed(docs)
+    copies = find_benchmark_copies(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), key=ROW)
+    return rows.join(copies.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    found = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "spans")
+    rows = keyed(docs)
+    found = find_personal_data(rows, key=ROW).where(F.size("spans") > 0).select(ROW, "spans")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    hidden = docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    hidden = rows.join(found, ROW, "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return hidden.select(docs.columns)
 
 
