@@ -182,6 +182,22 @@ def test_licences_are_matched_and_inherited(spark):
     }
 
 
+def test_headers_identifiers_and_whole_licence_texts_are_matched(spark):
+    text = {name: max((t for n, t in TEMPLATES if n == name), key=len) for name, _ in TEMPLATES}
+    gnu = next(t for n, t in TEMPLATES if n == "GPL-3.0" and t.startswith("This program"))
+    files = {
+        "a/LICENSE": (text["MIT"], "MIT"),
+        "b/LICENSE": ("Copyright (c) 2020, Someone\nAll rights reserved.\n\n" + text["BSD-3-Clause"], "BSD-3-Clause"),
+        "c/COPYING": (text["GPL-3.0"], "GPL-3.0"),
+        "d/x.c": ("// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"),
+        "e/x.py": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"),
+        "f/x.py": ("# A tool.\n#\n# " + gnu.replace("\n", "\n# ") + "\n\nx = 1", "GPL-3.0"),
+        "g/x": ("Copyright 2020 Someone\nAll rights reserved", "proprietary"),
+    }
+    found = scan_licenses(spark.createDataFrame([(k, t) for k, (t, _) in files.items()], "path string, text string"), spark.createDataFrame(TEMPLATES, "license string, text string"))
+    assert {r["path"]: r["license"] for r in found.collect()} == {k: name for k, (_, name) in files.items()}
+
+
 def test_empty_tables_give_empty_results(spark, rows):
     docs = rows([])
     assert near_duplicates(docs).count() == 0
