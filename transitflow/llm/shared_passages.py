@@ -1,9 +1,8 @@
-"""Remove passages that an earlier document has already, by relative Lempel-Ziv parsing.
+"""Remove passages that an earlier document has already, by comparing windows of words.
 
-The documents are the reference. It is indexed by blocks: the five-word seed with the smallest hash
-of each 13-word window, so equal windows always have the same seed. A document is parsed against the
-index: where its seeds also stand in another document, it may hold a factor copied from there. Each
-window of such a stretch is then compared as a whole, which settles where factors begin and end.
+Documents are indexed by the five-word seed with the smallest hash of each 13-word window, so equal
+windows always have the same seed. Where a document's seeds also stand in another one, each window of
+the stretch is compared as a whole.
 """
 
 from __future__ import annotations
