@@ -6,20 +6,24 @@ and covers every row and every whole text of its table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitflow.llm.bitplane_clusters import cluster_vectors
 from transitflow.llm.bpe import decode_ids, encode_texts
 from transitflow.llm.decontamination import find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
+from transitflow.llm.merge_replay import decode_by_ranks, encode_by_ranks
 from transitflow.llm.near_duplicates import near_duplicates
 from transitflow.llm.personal_data import KINDS, find_personal_data
 from transitflow.llm.pitman_yor import fit_pitman_yor, score_texts
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
 from transitflow.llm.quality_rules import judge_measured, text_measures
 from transitflow.llm.shared_passages import remove_shared_passages
+from transitflow.llm.source_divergence import source_divergence
 from transitflow.llm.staging import staged
 from transitflow.plans.tables import table_path
 
@@ -100,3 +104,27 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of four-word n-grams have a Jaccard similarity of 0.85 or more."""
     return near_duplicates(documents(spark, root), words=4, percent=85)
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with the inertia of its cluster and of all."""
+    found, centers = cluster_vectors(spark.read.parquet(table_path(root, "embeddings")))
+    found = staged(found, "clusters")
+    digests = [(k, hashlib.sha256(",".join(map(str, center)).encode()).hexdigest()) for k, center in enumerate(centers)]
+    own = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = found.agg(F.sum("distance").alias("inertia"))
+    # One row for each cluster.
+    clusters = own.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster").join(F.broadcast(whole))
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_encoded_by_ranks(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Token counts of all documents by a file of token ranks, with digests of ids and decoded bytes."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_by_ranks(encode_by_ranks(documents(spark, root), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that mark them."""
+    return source_divergence(documents(spark, root)).withColumnsRenamed({"within": "lang", "group": "source"})
