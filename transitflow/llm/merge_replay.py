@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from transitflow.llm.bpe import PIECES
 _NONE = np.int64(1) << 40
 #: Places merged in one step. A place can hold back later ones in its word, which then wait unread.
 _STEP = 1024
-_SLICE_BYTES = 16 << 20
+
+T = TypeVar("T")
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -39,36 +42,41 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int], cached: int = 400_000):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         # Two tokens merge if their bytes together are a token, however that token is cut.
         cuts = [(ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
         table = np.array(sorted(cuts), np.int64).reshape(-1, 2)
         self.keys, self.merged = np.append(table[:, 0], np.iinfo(np.int64).max), np.append(table[:, 1], _NONE)
+        # Tokens that can become part of a token of lower rank once they are merged.
+        left, right = table[:, 0] >> 32, table[:, 0] & 0xFFFFFFFF
+        self.early = {*left[table[:, 1] < left].tolist(), *right[table[:, 1] < right].tolist()}
         self.pieces = regex.compile(PIECES)
-        self.wide_space = regex.compile(r" \s|\s ")
+        self.wide_space = re.compile(r" (?:\s|\Z)")
         self.cached = cached
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, packed as little-endian 32-bit integers."""
         parted = [self._chunks(text) for text in texts]
-        ids = self.known
-        new = list({chunk for chunks in parted for chunk in chunks if chunk not in ids})
-        if len(ids) >= self.cached:
-            ids = {chunk: ids[chunk] for chunks in parted for chunk in chunks if chunk in ids}
-        pieces = [self.pieces.findall(chunk) for chunk in new]
+        met: set[str] = set()
+        for chunks in parted:
+            met.update(chunks)
+        if len(self.known) >= self.cached:
+            self.known = {chunk: self.known[chunk] for chunk in met if chunk in self.known}
+        new = list(met.difference(self.known))
+        plain = [chunk.isascii() and (chunk.isalpha() or chunk[1:].isalpha() and chunk[0] == " ") for chunk in new]
+        pieces = [(chunk,) if one else self.pieces.findall(chunk) for chunk, one in zip(new, plain, strict=True)]
         words = list({piece for own in pieces for piece in own})
         coded = dict(zip(words, self.replay([word.encode("utf-8", "surrogatepass") for word in words]), strict=True))
-        ids.update((chunk, b"".join([coded[piece] for piece in own])) for chunk, own in zip(new, pieces, strict=True))
-        return [b"".join(map(ids.__getitem__, chunks)) for chunks in parted]
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes of token ids."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        self.known.update((chunk, coded[own[0]] if len(own) == 1 else b"".join([coded[piece] for piece in own])) for chunk, own in zip(new, pieces, strict=True))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, chunks)) for chunks in parted]
 
     def _chunks(self, text: str) -> list[str]:
-        """Cut a text where a space parts two other characters, as every match of the pattern ends there."""
+        """Cut a text before every space, as a match of the pattern always begins there.
+
+        That holds unless white space or the end of the text follows a space.
+        """
         if self.wide_space.search(text):
             return self.pieces.findall(text)
         first, *others = text.split(" ")
@@ -140,10 +148,10 @@ class MergeReplay:
                 right, left = after[gone], before[at]
                 beside = np.zeros(len(at), bool)
                 beside[1:] = left[1:] == gone[:-1]
-                # If a merge makes a pair of lower rank, that pair comes before later places in its word.
-                lowest = np.minimum(self._ranks_of(np.where(beside, level, ids[left]), np.int64(level)), self._ranks_of(np.int64(level), ids[right]))
-                first = lowest < level
-                if len(at) > 1 and first.any():
+                if len(at) > 1 and level in self.early:
+                    # If a merge makes a pair of lower rank, that pair comes before later places in its word.
+                    lowest = np.minimum(self._ranks_of(np.where(beside, level, ids[left]), np.int64(level)), self._ranks_of(np.int64(level), ids[right]))
+                    first = lowest < level
                     word = np.searchsorted(starts, at, "right")
                     earlier = np.cumsum(first) - first
                     held = earlier > earlier[np.searchsorted(word, word)]
@@ -167,15 +175,19 @@ class MergeReplay:
         return [packed[4 * a : 4 * b] for a, b in zip(ends[starts - 1].tolist(), ends[starts + lengths - 1].tolist(), strict=True)]
 
 
-_replays: dict[str, MergeReplay] = {}
+_made: dict[tuple, object] = {}
 
 
-def _replay(digest: str, content: Broadcast) -> MergeReplay:
-    """The worker's tables for a file of ranks, made once."""
-    if digest not in _replays:
-        _replays.clear()
-        _replays[digest] = MergeReplay(read_ranks(content.value))
-    return _replays[digest]
+def _once(make: Callable[[dict[bytes, int]], T], digest: str, content: Broadcast) -> T:
+    """What `make` returns for a file of ranks, made once in each worker."""
+    if (make, digest) not in _made:
+        _made.clear()
+        _made[make, digest] = make(read_ranks(content.value))
+    return _made[make, digest]
+
+
+def _tokens(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
 
 
 def _shared(docs: DataFrame, ranks: str) -> tuple[str, Broadcast]:
@@ -195,8 +207,8 @@ def encode_by_ranks(docs: DataFrame, ranks: str, key: str = "doc_id", text: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch, _SLICE_BYTES):
-                found = _replay(digest, content).encode(x or "" for x in rows["text"].to_pylist())
+            for rows in row_slices(batch):
+                found = _once(MergeReplay, digest, content).encode(x or "" for x in rows["text"].to_pylist())
                 counts = np.array([len(x) // 4 for x in found], np.int64)
                 flat = pa.array(np.frombuffer(b"".join(found), "<i4"), pa.int32())
                 ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), flat)
@@ -214,7 +226,8 @@ def decode_by_ranks(encoded: DataFrame, ranks: str, ids: str = "ids", decoded: s
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch):
-                texts = [_replay(digest, content).decode(x or ()) for x in rows[ids].to_pylist()]
+                token = _once(_tokens, digest, content).__getitem__
+                texts = [b"".join(map(token, x or ())) for x in rows[ids].to_pylist()]
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), pa.array(texts, pa.binary())], [*others, decoded])
 
     return encoded.select([F.col(f"`{c}`") for c in others]).mapInArrow(decode, f"{fields}, `{decoded}` binary")
