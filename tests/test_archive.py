@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from transitflow.operators import ingest
 from transitflow.operators.compaction import compact_archive, files_per_partition, stage_compacted
+from transitflow.sources import manifest
 from transitflow.sources.archive import partition_row_counts, read_feed_archive, write_feed_archive
 from transitflow.sources.fs import FileSystem
+from transitflow.sources.layout import examine_archive
 
 
 def _positions(spark, data_dir):
@@ -93,21 +95,72 @@ def test_compaction_keeps_rows_and_reduces_files(spark, data_dir, tmp_root):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, partition_row_counts(rows).collect()))
 
 
+def _fragmented(spark, rows, root: str) -> str:
+    rows.repartition(4).write.partitionBy("date", "base64url").parquet(root)
+    return root
+
+
 def test_compaction_resumes_after_a_stop(spark, data_dir, tmp_root):
-    """A staged copy left by a stopped run is reused, and files that came in since are kept."""
+    """A complete copy left by a stopped run is committed, and files that came in since are kept."""
     rows = _positions(spark, data_dir)
-    tmp_root = f"{tmp_root}/archive"
-    rows.repartition(4).write.partitionBy("date", "base64url").parquet(tmp_root)
-    run = stage_compacted(spark, tmp_root)
-    fs = FileSystem(spark, tmp_root)
-    # Simulate a stop half-way through one swap: the live folder was moved aside.
-    part = fs.list_partitions(f"{tmp_root}/_compaction/staged-{run}")[0]
-    fs.move(f"{tmp_root}/{part}", f"{tmp_root}/_compaction/replaced-{run}/{part}")
-    # Every partition gets further rows before the next run.
-    rows.write.mode("append").partitionBy("date", "base64url").parquet(tmp_root)
-    for _ in range(2):
-        compact_archive(spark, tmp_root)
-        assert _multiset(read_feed_archive(spark, tmp_root, "vehicle_positions")) == _multiset(rows.union(rows))
+    root = _fragmented(spark, rows, f"{tmp_root}/archive")
+    run = stage_compacted(spark, root)
+    rows.write.mode("append").partitionBy("date", "base64url").parquet(root)
+    for runs in ([run], None):
+        compact_archive(spark, root)
+        assert runs is None or list(manifest.current(spark, root).runs) == runs
+        assert _multiset(read_feed_archive(spark, root, "vehicle_positions")) == _multiset(rows.union(rows))
+    assert files_per_partition(spark, root).where("count > 1").isEmpty()
+
+
+def test_readers_see_every_row_once_between_all_steps_of_a_compaction(spark, data_dir, tmp_root, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    rows = _positions(spark, data_dir).limit(300)
+    root = _fragmented(spark, rows, f"{tmp_root}/archive")
+    expected, seen = _multiset(rows), []
+
+    def watched(step):
+        def run(*arguments, **named):
+            seen.append(_multiset(read_feed_archive(spark, root, "vehicle_positions")))
+            result = step(*arguments, **named)
+            seen.append(_multiset(read_feed_archive(spark, root, "vehicle_positions")))
+            return result
+
+        return run
+
+    planned_before = read_feed_archive(spark, root, "vehicle_positions")
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet))
+        patch.setattr(FileSystem, "write_new", watched(FileSystem.write_new))
+        compact_archive(spark, root)
+    assert len(seen) == 8 and all(found == expected for found in seen)
+    assert _multiset(planned_before) == expected
+    assert manifest.covered_files(spark, root).count() > manifest.current(spark, root).number == 1
+
+
+def test_an_outdated_compaction_is_not_committed(spark, data_dir, tmp_root):
+    rows = _positions(spark, data_dir).limit(100)
+    root = _fragmented(spark, rows, f"{tmp_root}/archive")
+    late = stage_compacted(spark, root)
+    manifest.commit(spark, root, stage_compacted(spark, root))
+    with pytest.raises(RuntimeError):
+        manifest.commit(spark, root, late)
+    with pytest.raises(Exception, match="(?i)exist"):
+        FileSystem(spark, root).write_new(f"{root}/_manifest/{1:010d}", "{}")
+    assert _multiset(read_feed_archive(spark, root, "vehicle_positions")) == _multiset(rows)
+
+
+def test_partitions_of_a_compacted_archive_are_replaced_whole(spark, data_dir, tmp_root):
+    rows = _positions(spark, data_dir)
+    target = write_feed_archive(rows, tmp_root, "vehicle_positions")
+    compact_archive(spark, target)
+    for size in (3, 2):
+        part = rows.select("date", "base64url").orderBy("date", "base64url").first()
+        own = (F.col("date") == part["date"]) & (F.col("base64url") == part["base64url"])
+        new = spark.createDataFrame(rows.where(own).take(size), rows.schema)
+        write_feed_archive(new, tmp_root, "vehicle_positions")
+        assert _multiset(read_feed_archive(spark, target, "vehicle_positions")) == _multiset(rows.where(~own).union(new))
 
 
 def test_stopped_ingest_stores_no_half_partition(spark, data_dir, tmp_root, monkeypatch):
@@ -136,7 +189,7 @@ def test_compaction_keeps_extra_columns(spark, data_dir, tmp_root):
     tagged = rows.where(F.col("date") == day).withColumn("note", F.lit("kept"))
     tagged.write.mode("append").partitionBy("date", "base64url").parquet(root)
     compact_archive(spark, root)
-    back = spark.read.option("mergeSchema", "true").parquet(root)
+    back = examine_archive(spark, root).read(spark)
     assert back.where(F.col("note") == "kept").count() == tagged.count()
     assert back.count() == rows.count() + tagged.count()
 

@@ -1,115 +1,43 @@
 """Compaction of a feed archive: fewer, larger files per partition, same rows.
 
-1. Stage: the files of the archive are listed in ``<root>/_compaction/files-<id>``, and one Spark
-   job rewrites them into ``<root>/_compaction/staged-<id>`` (Spark's partition discovery
-   skips folders starting with ``_``), clustering rows by partition with a rebalance hint so
-   each partition gets few files while a hot partition is still split across
-   tasks.  The job's ``_SUCCESS`` marker says the staged copy is complete.
-2. Swap: for each staged partition folder, the live folder is renamed into
-   ``<root>/_compaction/replaced-<id>`` and the staged folder renamed into its
-   place.  Files that are not in the list arrived after it was made and move back beside the
-   compacted ones.
-3. Restart: a complete staged copy is reused; swaps already done are skipped
-   and half-done ones are finished.  An incomplete staged copy is ignored and a new one is built.
-
-Replaced files are kept under ``_compaction/replaced-<id>`` for the operator to
-remove after checking the result; nothing from the input archive is deleted.
-On HDFS and local disks each rename is atomic, so a reader lists either the
-old or the new folder; between the two renames of one partition there is a
-window of two metadata calls in which the partition is absent.
+One Spark job rewrites the live files of the archive as a run of its manifest, clustering rows by partition so
+that each gets few files while a hot one is still split across tasks. A single commit then makes
+the new files live in place of the old ones (see ``transitflow.sources.manifest``), so readers see either all
+old or all new files. A run that was stopped before its commit is committed by the next call; one that was
+stopped earlier is ignored. Replaced files stay in place for the owner to remove.
 """
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitflow.sources.archive import partition_row_counts, read_feed_archive
-from transitflow.sources.fs import FileSystem, for_each
-
-
-def _archive_rows(spark: SparkSession, root: str, feed_type: str) -> DataFrame:
-    """All rows with every column the files hold, not only the declared ones.
-
-    Extra columns found in the Parquet footers (merged across files) are read
-    after the declared columns, so rewriting keeps them; the partition columns
-    keep their declared types.
-    """
-    from pyspark.sql.types import StructType
-
-    from transitflow.schemas import schema_of
+from transitflow.sources.layout import examine_archive
+from transitflow.sources.manifest import commit, complete_runs, live_paths, stage_run
 
-    declared = schema_of(feed_type)
-    found = spark.read.option("mergeSchema", "true").parquet(root).schema
-    extra = [f for f in found.fields if f.name not in declared.fieldNames()]
-    return spark.read.schema(StructType(declared.fields + extra)).parquet(root)
 
-
-def _complete_run(fs: FileSystem, work: str) -> str | None:
-    """Id of a run that was stopped after its staged copy was complete."""
-    for name in sorted(fs.list_dirs(work)):
-        run = name.removeprefix("staged-")
-        if run != name and fs.exists(f"{work}/{name}/_SUCCESS") and fs.exists(f"{work}/files-{run}/_SUCCESS"):
-            return run
-    return None
-
-
-def stage_compacted(spark: SparkSession, root: str, feed_type: str = "vehicle_positions") -> str:
-    """Write the compacted copy of an archive beside it; return the id of this run."""
-    run = uuid.uuid4().hex
-    rows = _archive_rows(spark, root, feed_type)
-    # The names that the planner has listed for this read, so exactly the files that are copied.
-    names = [("/".join(unquote(path).split("/")[-3:]),) for path in rows.inputFiles()]
-    spark.createDataFrame(names, "file string").write.parquet(f"{root}/_compaction/files-{run}")
-    rows.hint("rebalance", "date", "base64url").write.partitionBy("date", "base64url").parquet(f"{root}/_compaction/staged-{run}")
-    return run
+def stage_compacted(spark: SparkSession, root: str) -> str:
+    """Write the compacted copy of all live rows, with every column that files hold; return its run."""
+    rows = examine_archive(spark, root).read(spark, extra={"_file": F.col("_metadata.file_path")})
+    # The scans of one DataFrame share one listing, so these are exactly the files whose rows are copied.
+    path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    files = rows.select(F.regexp_extract(path, r"(date=[^/]+/base64url=[^/]+/[^/]+)$", 1).alias("file")).distinct()
+    return stage_run(spark, root, rows.drop("_file"), files)
 
 
 def compact_archive(spark: SparkSession, root: str, feed_type: str = "vehicle_positions") -> DataFrame:
     """Compact every (date, base64url) partition of the archive at ``root``; return rows per partition."""
     root = root.rstrip("/")
-    fs = FileSystem(spark, root)
-    work = f"{root}/_compaction"
-    resumed = _complete_run(fs, work)
-    run = resumed or stage_compacted(spark, root, feed_type)
-    staged, replaced = f"{work}/staged-{run}", f"{work}/replaced-{run}"
-    copied = {r.file for r in spark.read.parquet(f"{work}/files-{run}").collect()}
-
-    def swap(part: str) -> None:
-        new, live, old = f"{staged}/{part}", f"{root}/{part}", f"{replaced}/{part}"
-        if fs.exists(new):
-            if fs.exists(live) and not fs.exists(old):
-                fs.move(live, old)
-            if fs.exists(live):  # files came in while a stopped run had the folder moved aside
-                for name in fs.list_files(new):
-                    fs.move(f"{new}/{name}", f"{live}/{name}")
-            else:
-                fs.move(new, live)
-        for name in fs.list_files(old):
-            if f"{part}/{name}" not in copied:
-                fs.move(f"{old}/{name}", f"{live}/{name}")
-
-    for_each(swap, sorted({*fs.list_partitions(staged), *fs.list_partitions(replaced)}))
-    if resumed:
-        # Mark the resumed copy as used up so a later run stages afresh.
-        fs.rename(f"{staged}/_SUCCESS", f"{staged}/_SWAPPED")
-    else:
-        fs.delete(staged)
+    stopped = complete_runs(spark, root)
+    commit(spark, root, stopped[0] if stopped else stage_compacted(spark, root))
     return partition_row_counts(read_feed_archive(spark, root, feed_type))
 
 
 def files_per_partition(spark: SparkSession, root: str) -> DataFrame:
-    """Parquet data files per (date, base64url) partition of an archive."""
-    from pyspark.sql import functions as F
-
-    from transitflow.operators.ingest import list_archive_files
+    """Live Parquet files per (date, base64url) partition of an archive."""
+    from functools import reduce
 
-    files = list_archive_files(spark, root).where(F.col("path").endswith(".parquet"))
-    files = files.where(~F.col("path").contains("/_compaction/"))
-    parts = files.select(
-        F.regexp_extract("path", r"/date=([^/]+)/", 1).alias("date"),
-        F.regexp_extract("path", r"/base64url=([^/]+)/", 1).alias("base64url"),
-    )
-    return parts.groupBy("date", "base64url").count()
+    listed = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(paths).select("path") for _, paths in live_paths(spark, root)]
+    part = lambda name: F.regexp_extract("path", f"/{name}=([^/]+)/", 1).alias(name)
+    return reduce(DataFrame.union, listed).select(part("date"), part("base64url")).groupBy("date", "base64url").count()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitflow.operators import catalog, ingest
+from transitflow.plans.models import build_models
 from transitflow.plans.tables import catalog_table, feed, feed_sources
 from transitflow.session import scratch_path
-from transitflow.sources.archive import partition_row_counts, read_feed_archive
+from transitflow.sources.archive import partition_row_counts, read_feed_archive, read_feeds, read_inventory_json
 from transitflow.sources.archive import write_feed_archive as write_archive
 
 
@@ -102,3 +103,17 @@ def inventory_archive_reconciliation(spark: SparkSession, root: str) -> DataFram
 
     return reconcile(catalog.catalog_feeds(_inventory(spark, root)), feed_sources(spark, root))
 
+
+def summarise_download(requests: DataFrame, inventory_file: str, source: str, target: str) -> DataFrame:
+    """Load what requests ask for from a published archive, build all models on it and summarise its feeds by day.
+
+    ``inventory_file`` is the published JSON inventory, ``source`` and ``target`` are roots of archives
+    with a folder for each feed type. Partitions that the target stores already aren't loaded again, so the
+    same call completes a download that was stopped. Planned partitions that the source lacks are left out.
+    The result is the published model ``feed_summary`` over all of the target.
+    """
+    spark = requests.sparkSession
+    inventory = read_inventory_json(spark, inventory_file)
+    ingest.ingest_partitions(spark, ingest.planned_partitions(requests, inventory), read_feeds(spark, source), target)
+    build_models(read_feeds(spark, target), inventory)
+    return spark.table("feed_summary")

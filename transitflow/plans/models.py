@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from transitflow.operators import locations, staging, summaries
 from transitflow.plans.tables import catalog_table, feed, publish
+from transitflow.schemas import FEED_TYPES
 
 
 def stage_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -110,16 +111,22 @@ MODEL_KINDS = (
 
 
 def build_all_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build every model of a folder of tables, publish them, report row counts."""
+    feeds = {feed_type: feed(spark, root, feed_type, with_row_id=True) for feed_type in FEED_TYPES}
+    return build_models(feeds, catalog_table(spark, root, "feed_inventory"))
+
+
+def build_models(feeds: dict[str, DataFrame], inventory: DataFrame) -> DataFrame:
     """Build every model after the models it reads, publish them, report row counts.
 
-    Views are defined on the published upstream views, so the published graph
-    mirrors the dependency order; the inventory table is stored.  The report
-    is one lazy union of per-model counts.
+    ``feeds`` has the rows of each feed type, with row ids.  Views are defined on the published
+    upstream views, so the published graph mirrors the dependency order; the inventory table is
+    stored.  The report is one lazy union of per-model counts.
     """
-    stage_vehicle_positions(spark, root)
-    stage_trip_updates(spark, root)
-    stage_service_alerts(spark, root)
-    stage_available_feeds(spark, root)
+    spark = inventory.sparkSession
+    for feed_type, rows in feeds.items():
+        publish(getattr(staging, f"stage_{feed_type}")(rows), f"stage_{feed_type}")
+    publish(staging.stage_available_feeds(inventory), "stage_available_feeds", kind="table")
     staged = spark.table("stage_vehicle_positions")
     tides = publish(locations.to_vehicle_locations(staged), "tides_vehicle_locations")
     quality = publish(locations.flag_duplicate_locations(spark.table("tides_vehicle_locations")), "tides_vehicle_locations_quality")

@@ -3,18 +3,22 @@
 An archive is Parquet, either a folder tree
 ``<root>/date=<YYYY-MM-DD>/base64url=<key>/<file>.parquet`` (one folder per
 feed type) or a flat table that carries ``date`` and ``base64url`` as
-columns.  Both are read with the declared schema; for a folder tree Spark fills
-the two partition columns from the folder names, and filters on them prune
-folders before any file is opened.
+columns.  A flat table is read with the declared schema.  A folder tree is read as its
+files are, signed or unsigned, with columns missing or added, and cast to the declared types; Spark fills
+the two partition columns from the folder names, and filters on them prune folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from transitflow.functions.columns import base64url_of
-from transitflow.schemas import FEED_TYPES, column_names, ddl_of, struct_ddl
+from transitflow.schemas import FEED_TYPES, column_names, ddl_of, schema_of, struct_ddl
+from transitflow.sources.fs import FileSystem
+from transitflow.sources.layout import PARTITION, examine_archive
+from transitflow.sources.manifest import commit, current, plain_files, stage_run
 
 
 def row_id(feed_type: str) -> Column:
@@ -48,11 +52,36 @@ def read_feed_archive(spark: SparkSession, path: str, feed_type: str, with_row_i
     if feed_type not in FEED_TYPES:
         raise ValueError(f"unknown feed type {feed_type!r}; expected one of {FEED_TYPES}")
     columns = column_names(feed_type)
+    stored_id = F.coalesce(F.col("_uuid"), row_id(feed_type))
+    if is_folder_archive(spark, path):
+        declared = StructType([f for f in schema_of(feed_type) if f.name not in PARTITION.names])
+        layout = examine_archive(spark, path)
+        if not with_row_id:
+            return layout.read(spark, declared).select(*columns)
+        kept = StructType([*declared.fields, StructField("_uuid", StringType())])
+        return layout.read(spark, kept, {"_own": stored_id}).select(*columns, F.col("_own").alias("_uuid"))
     if not with_row_id:
-        # A folder tree yields the partition columns last; restore the declared order.
         return spark.read.schema(ddl_of(feed_type)).parquet(path).select(*columns)
     df = spark.read.schema(ddl_of(feed_type) + ", _uuid string").parquet(path)
-    return df.select(*columns, F.coalesce(F.col("_uuid"), row_id(feed_type)).alias("_uuid"))
+    return df.select(*columns, stored_id.alias("_uuid"))
+
+
+def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The rows of all feed types below the root of an archive, with row ids; none where a type has no folder."""
+    found = {}
+    for feed_type in FEED_TYPES:
+        path = f"{root.rstrip('/')}/{feed_type}"
+        if is_folder_archive(spark, path):
+            found[feed_type] = read_feed_archive(spark, path, feed_type, with_row_id=True)
+        else:
+            found[feed_type] = spark.createDataFrame([], schema_of(feed_type)).withColumn("_uuid", F.lit(None).cast("string"))
+    return found
+
+
+def is_folder_archive(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds day folders, not a flat table."""
+    fs = FileSystem(spark, path)
+    return any(name.startswith("date=") for name in fs.list_dirs(path))
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -98,6 +127,8 @@ def write_feed_archive(rows: DataFrame, root: str, feed_type: str | None = None,
     keyed = with_feed_key(rows).hint("rebalance", "date", "base64url")
     if mode == "append":
         keyed.write.mode("append").partitionBy("date", "base64url").parquet(target)
+    elif mode == "replace" and current(keyed.sparkSession, target).number:
+        _replace_managed(keyed, target)
     elif mode == "replace":
         (
             keyed.write.mode("overwrite")
@@ -110,6 +141,15 @@ def write_feed_archive(rows: DataFrame, root: str, feed_type: str | None = None,
     return target
 
 
+def _replace_managed(rows: DataFrame, target: str) -> None:
+    """Replace the partitions of `rows` in an archive with a manifest, all at once."""
+    spark = rows.sparkSession
+    parts = rows.select(F.col("date").cast("string").alias("date"), "base64url").distinct()
+    days = [row["date"] for row in parts.select("date").distinct().collect()]
+    covers = plain_files(spark, target, days).join(parts, ["date", "base64url"], "left_semi")
+    commit(spark, target, stage_run(spark, target, rows, covers))
+
+
 def partition_row_counts(archive: DataFrame) -> DataFrame:
     """Rows per stored (date, base64url) partition of an archive."""
     return archive.groupBy("date", "base64url").agg(F.count(F.lit(1)).alias("rows"))
