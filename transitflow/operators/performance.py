@@ -124,3 +124,74 @@ def schedule_deviation(positions: DataFrame, trip_updates: DataFrame, inventory:
     return last.select(
         *OWNER, "vehicle_id", *stop[2:], "timestamp", F.col("last.delay").alias("schedule_deviation"), F.col("last.timestamp").alias("known_since")
     )
+
+
+def trip_routes(trip_updates: DataFrame, positions: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The smallest route of each trip, by agency, system, trip and start date."""
+    trip = ("trip_id", "start_date")
+    named = [rows.where("trip_id is not null and route_id is not null").select("base64url", *trip, "route_id") for rows in (trip_updates, positions)]
+    by_feed = named[0].union(named[1]).groupBy("base64url", *trip).agg(F.min("route_id").alias("route_id"))
+    return _with_owner(by_feed, inventory).groupBy(*OWNER, *trip).agg(F.min("route_id").alias("route_id"))
+
+
+def _with_route(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the route of each stop's trip, or NULL."""
+    routes = routes.withColumnRenamed("trip_id", "trip_id_performed")
+    keys = (*OWNER, "trip_id_performed", "start_date")
+    return stops.join(routes, _same(stops, routes, keys), "left").select(*[stops[c] for c in stops.columns], "route_id")
+
+
+def headway_deviation(trip_updates: DataFrame, positions: DataFrame, inventory: DataFrame) -> DataFrame:
+    """How much longer or shorter than scheduled the gap before each vehicle at a stop was.
+
+    The visits of a route at a stop on a day are put in two orders, as scheduled and as observed, so a vehicle
+    that overtook another has different predecessors in them. All stops with a time count in its order, also those
+    that were missed or not planned. One row per visited stop; a gap is NULL for the first and for a missing time.
+    """
+    stops = stop_visits_performed(trip_updates, positions, inventory)
+    stops = _with_route(stops, trip_routes(trip_updates, positions, inventory))
+    group = (*OWNER, "route_id", "stop_id", "start_date")
+
+    def gap(column: str) -> Column:
+        at = F.unix_seconds(column)
+        order = Window.partitionBy(*group).orderBy(F.col(column).asc_nulls_last(), "trip_id_performed", "scheduled_stop_sequence")
+        return at - F.lag(at).over(order)
+
+    gaps = stops.withColumn("scheduled_headway_s", gap("schedule_arrival_time")).withColumn("actual_headway_s", gap("actual_arrival_time"))
+    return gaps.where("actual_arrival_time is not null").select(
+        *OWNER, "trip_id_performed", "start_date", "scheduled_stop_sequence", "stop_id", "route_id", "scheduled_headway_s", "actual_headway_s",
+        (F.col("actual_headway_s") - F.col("scheduled_headway_s")).alias("headway_deviation"),
+    )
+
+
+def service_performance(trip_updates: DataFrame, positions: DataFrame, inventory: DataFrame, early_s: int = -60, late_s: int = 300) -> DataFrame:
+    """Trips planned, run and canceled, stops served and punctuality by agency, system, route and start date.
+
+    Stops are counted per trip first, so each trip counts once in its route's report.
+    """
+    stops = stop_visits_performed(trip_updates, positions, inventory)
+    planned, visited = F.col("schedule_relationship").isNotNull(), F.col("actual_arrival_time").isNotNull()
+    late = F.when(visited, F.unix_seconds("actual_arrival_time") - F.unix_seconds("schedule_arrival_time"))
+    trip = (*OWNER, "trip_id_performed", "start_date")
+    trips = stops.groupBy(*trip).agg(
+        F.count_if(planned).alias("stops_planned"),
+        F.count_if(planned & visited).alias("stops_served"),
+        F.count_if(visited).alias("visits"),
+        F.count_if(late < early_s).alias("early_stops"),
+        F.count_if(late.between(early_s, late_s)).alias("on_time_stops"),
+        F.count_if(late > late_s).alias("late_stops"),
+        F.sum(late).alias("late"),
+    )
+    called_off = trip_updates.where("schedule_relationship = 3 and trip_id is not null").select("base64url", F.col("trip_id").alias("trip_id_performed"), "start_date").distinct()
+    called_off = _with_owner(called_off, inventory).distinct().withColumn("canceled", F.lit(1))
+    trips = trips.join(called_off, _same(trips, called_off, trip), "left").select(*[trips[c] for c in trips.columns], "canceled")
+    counts = ("stops_planned", "stops_served", "early_stops", "on_time_stops", "late_stops")
+    total = {c: F.sum(c) for c in counts}
+    timed = total["early_stops"] + total["on_time_stops"] + total["late_stops"]
+    return _with_route(trips, trip_routes(trip_updates, positions, inventory)).groupBy(*OWNER, "route_id", "start_date").agg(
+        F.count_if(F.col("stops_planned") > 0).alias("trips_planned"),
+        F.count_if(F.col("visits") > 0).alias("trips_run"),
+        F.count("canceled").alias("trips_canceled"),
+        *[total[c].alias(c) for c in counts],
+        F.try_divide(F.sum("late"), timed).alias("avg_deviation_s"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.operators import alerts, checks, locations, performance, reconcile, staging, summaries, trips, vehicles
+from transitflow.operators import alerts, checks, locations, patterns, performance, reconcile, staging, summaries, trip_types, trips, vehicles
 from transitflow.plans.tables import catalog_table, feed, publish
 from transitflow.session import scratch_path
 from transitflow.sources.versions import latest_version, merged_dates, next_version
@@ -254,3 +254,27 @@ def stop_to_stop_running_times(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_schedule_deviation(spark: SparkSession, root: str) -> DataFrame:
     """How early or late each vehicle was at every ping, as trip updates told it by then."""
     return performance.schedule_deviation(feed(spark, root, "vehicle_positions"), feed(spark, root, "trip_updates"), catalog_table(spark, root, "feed_inventory"))
+
+
+def _performance_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return feed(spark, root, "trip_updates"), feed(spark, root, "vehicle_positions"), catalog_table(spark, root, "feed_inventory")
+
+
+def stop_headway_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """How much longer or shorter than scheduled the gap before each vehicle was."""
+    return performance.headway_deviation(*_performance_inputs(spark, root))
+
+
+def service_performance_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily service report per agency and route: trips, stops served and punctuality."""
+    return performance.service_performance(*_performance_inputs(spark, root))
+
+
+def trip_stop_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The stop pattern of every trip, recovered from partly seen trips."""
+    return patterns.trip_stop_patterns(feed(spark, root, "trip_updates"))
+
+
+def vehicle_trip_types(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each vehicle was in service, pulling out or in, resting or running empty at each report."""
+    return trip_types.vehicle_trip_types(_positions(spark, root))
