@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.operators import alerts, checks, locations, patterns, performance, reconcile, staging, summaries, trip_types, trips, vehicles
+from transitflow.operators import alerts, checks, gps_quality, locations, patterns, performance, reconcile, staging, summaries, trip_types, trips, vehicles
 from transitflow.plans.tables import catalog_table, feed, publish
 from transitflow.session import scratch_path
 from transitflow.sources.versions import latest_version, merged_dates, next_version
@@ -278,3 +278,8 @@ def trip_stop_patterns(spark: SparkSession, root: str) -> DataFrame:
 def vehicle_trip_types(spark: SparkSession, root: str) -> DataFrame:
     """Whether each vehicle was in service, pulling out or in, resting or running empty at each report."""
     return trip_types.vehicle_trip_types(_positions(spark, root))
+
+
+def vehicle_gps_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct position report graded by its distance from the motion around it."""
+    return gps_quality.vehicle_gps_quality(_positions(spark, root))
