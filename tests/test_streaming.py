@@ -50,6 +50,27 @@ def test_stream_feed_summary_equals_batch(spark, data_dir, tmp_root):
     _same(jobs.read_feed_summary(spark, table), expected)
 
 
+def test_totals_count_a_replayed_batch_once_and_survive_folding(spark, tmp_root):
+    from transitflow.streaming.sinks import SumLog
+
+    log = SumLog(f"{tmp_root}/log", ["k"], {"n": "sum", "low": "min"}, snapshot_every=2)
+    for batch_id, rows in enumerate([[("a", 1, 5)], [("a", 2, 3), (None, 1, 1)], [("a", 4, 9)], [(None, 8, 0)]]):
+        for _ in range(2):  # the second time as after a failure
+            log.write_batch(spark.createDataFrame(rows, "k string, n long, low int"), batch_id)
+    assert {tuple(r) for r in log.current(spark).collect()} == {("a", 7, 3), (None, 9, 0)}
+
+
+def test_only_new_ids_reach_the_distinct_counts(spark, data_dir, tmp_root):
+    """Rows that repeat known ids add nothing to the log of ids."""
+    rows = _feed(spark, data_dir, "vehicle_positions")
+    source, table, ckpt = f"{tmp_root}/source", f"{tmp_root}/table", f"{tmp_root}/ckpt"
+    for _ in range(2):
+        _arrive(rows, source, _days(rows)[:3])
+        run_to_end(jobs.run_feed_summary(spark, source, table, ckpt))
+    batches = spark.read.parquet(f"{table}/ids").groupBy("_batch").agg(F.sum("unique_vehicles")).collect()
+    assert len(batches) == 1
+
+
 def test_stream_vehicle_activity_equals_batch(spark, data_dir, tmp_root):
     rows = _feed(spark, data_dir, "vehicle_positions")
     table = _run_in_steps(spark, rows, tmp_root, jobs.run_vehicle_activity)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitflow.functions.columns import epoch_to_instant, utc_date, utc_hour
 from transitflow.operators import alerts, locations, staging, trips, vehicles
-from transitflow.streaming.sinks import UpsertLog, start_append_stream, start_update_stream
+from transitflow.streaming.sinks import StreamGroup, SumLog, UpsertLog, start_append_stream, start_batch_stream, start_update_stream
 from transitflow.streaming.sources import stream_feed
 
 Trigger = dict | None
@@ -79,35 +79,59 @@ def read_staged_positions(spark: SparkSession, table: str) -> DataFrame:
 FEED_DAY_KEY = ("feed_url", "date")
 
 
+_IDS = {"vehicle_id": "unique_vehicles", "route_id": "unique_routes", "trip_id": "unique_trips"}
+
+
+def _feed_day_logs(table: str) -> tuple[SumLog, SumLog]:
+    """Totals of each feed and day: of all rows, and of ids seen for the first time."""
+    rows = {"total_records": "sum", "_first": "min", "_last": "max", "_speed_sum": "sum", "records_with_speed": "sum"}
+    path = table.rstrip("/")
+    return SumLog(f"{path}/rows", FEED_DAY_KEY, rows), SumLog(f"{path}/ids", FEED_DAY_KEY, dict.fromkeys(_IDS.values(), "sum"))
+
+
 def run_feed_summary(
     spark: SparkSession, source: str, table: str, checkpoint: str, trigger: Trigger = None, max_files: int | None = None
-) -> StreamingQuery:
-    """Keep the daily feed summary current; exact distinct counts come from state sets."""
+) -> StreamGroup:
+    """Keep the daily feed summary current, with exact distinct counts.
+
+    One query adds up rows. The other keeps one state row for each id of a feed and day, so that it passes
+    on only new ids, which are counted. An update costs as much as its rows and new ids, not as the ids known.
+    """
     rows = stream_feed(spark, source, "vehicle_positions", max_files_per_trigger=max_files)
+    rows = rows.withColumn("date", utc_date("feed_timestamp"))
+    row_log, id_log = _feed_day_logs(table)
     moving = F.col("speed") > 0
-    agg = rows.groupBy("feed_url", utc_date("feed_timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.size(F.collect_set("vehicle_id")).cast("bigint").alias("unique_vehicles"),
-        F.size(F.collect_set("route_id")).cast("bigint").alias("unique_routes"),
-        F.size(F.collect_set("trip_id")).cast("bigint").alias("unique_trips"),
-        F.min("feed_timestamp").alias("_first"),
-        F.max("feed_timestamp").alias("_last"),
-        F.sum(F.when(moving, F.col("speed").cast("double"))).alias("_speed_sum"),
-        F.count_if(moving).cast("bigint").alias("records_with_speed"),
+
+    def add_rows(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*FEED_DAY_KEY).agg(
+            F.count(F.lit(1)).alias("total_records"),
+            F.min("feed_timestamp").alias("_first"),
+            F.max("feed_timestamp").alias("_last"),
+            F.sum(F.when(moving, F.col("speed").cast("double"))).alias("_speed_sum"),
+            F.count_if(moving).cast("bigint").alias("records_with_speed"),
+        )
+        row_log.write_batch(added, batch_id)
+
+    def add_ids(batch: DataFrame, batch_id: int) -> None:
+        id_log.write_batch(batch.groupBy(*FEED_DAY_KEY).agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in _IDS.items()]), batch_id)
+
+    named = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id")) for kind in _IDS]))
+    new = rows.select(*FEED_DAY_KEY, named.alias("named")).select(*FEED_DAY_KEY, "named.*").where("id is not null").dropDuplicates()
+    return StreamGroup(
+        start_batch_stream(rows.select(*FEED_DAY_KEY, "feed_timestamp", "speed"), add_rows, f"{checkpoint}/rows", trigger),
+        start_batch_stream(new, add_ids, f"{checkpoint}/ids", trigger),
     )
-    return start_update_stream(agg, UpsertLog(table, FEED_DAY_KEY), checkpoint, trigger)
 
 
 def read_feed_summary(spark: SparkSession, table: str) -> DataFrame:
     """The maintained daily feed summary."""
-    cur = UpsertLog(table, FEED_DAY_KEY).current(spark)
-    return cur.select(
-        "feed_url",
-        "date",
+    rows, ids = (log.current(spark) for log in _feed_day_logs(table))
+    same = rows["feed_url"].eqNullSafe(ids["feed_url"]) & rows["date"].eqNullSafe(ids["date"])
+    return rows.join(ids, same, "left").select(
+        rows["feed_url"],
+        rows["date"],
         "total_records",
-        "unique_vehicles",
-        "unique_routes",
-        "unique_trips",
+        *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in _IDS.values()],
         epoch_to_instant("_first").alias("first_update"),
         epoch_to_instant("_last").alias("last_update"),
         F.when(F.col("records_with_speed") > 0, F.col("_speed_sum") / F.col("records_with_speed")).alias(

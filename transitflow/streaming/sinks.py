@@ -86,6 +86,47 @@ class UpsertLog:
         return FileSystem(spark, self.path).exists(self.path)
 
 
+class SumLog(UpsertLog):
+    """A keyed table of totals, kept by appending what each micro-batch adds.
+
+    ``totals`` maps columns to ``sum``, ``min`` or ``max``.  A batch costs as much as its own keys, however
+    long their history; a replayed batch counts once, because a key has one row for each batch.
+    """
+
+    def __init__(self, path: str, key: Sequence[str], totals: dict[str, str], snapshot_every: int = 100):
+        super().__init__(path, key, snapshot_every)
+        self.totals = totals
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        once = rows.dropDuplicates([*self.key, "_batch"])
+        totals = [getattr(F, how)(c).alias(c) for c, how in self.totals.items()]
+        return once.groupBy(*self.key).agg(*totals, F.max("_batch").alias("_batch"))
+
+
+class StreamGroup:
+    """Streaming queries that keep one result together."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
+
+    def exception(self) -> Exception | None:
+        return next((error for query in self.queries if (error := query.exception()) is not None), None)
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def start_batch_stream(rows: DataFrame, write, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run a stream whose micro-batches ``write`` stores, given the batch and its id."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def start_update_stream(
     aggregated: DataFrame, log: UpsertLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -112,7 +153,7 @@ def start_append_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start(path)
 
 
-def run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery | StreamGroup) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
     error = query.exception()
