@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from transitflow.operators import locations
@@ -51,7 +52,8 @@ def test_predecessor_and_index_match_pandas(spark):
     assert n_runs == int(pdf["_new"].sum())
 
 
-def test_bucketed_row_numbers_match_plain_window(spark):
+@pytest.mark.parametrize("hot_rows", [1, 60, 100_000])  # all keys are split, some are, none is
+def test_bucketed_row_numbers_match_plain_window(spark, hot_rows):
     rnd = random.Random(9)
     rows = []
     for i in range(4000):
@@ -59,7 +61,7 @@ def test_bucketed_row_numbers_match_plain_window(spark):
         vid = "0" if rnd.random() < 0.4 else (None if rnd.random() < 0.05 else f"v{rnd.randint(0, 9)}")
         rows.append((f"{rnd.getrandbits(64):016x}", ts, vid))
     df = spark.createDataFrame(rows, "location_ping_id string, event_timestamp long, vehicle_id string")
-    got = locations.flag_duplicate_locations(df, bucket_chars=1).toPandas()
+    got = locations.flag_duplicate_locations(df, bucket_chars=1, hot_rows=hot_rows).toPandas()
     pdf = pd.DataFrame(rows, columns=["location_ping_id", "event_timestamp", "vehicle_id"])
     pdf["k1"] = pdf["event_timestamp"].fillna(-1)
     pdf["k2"] = pdf["vehicle_id"].fillna("\0")

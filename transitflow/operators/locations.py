@@ -72,11 +72,21 @@ def _key_struct(keys: Sequence[str]):
     return F.struct(*[F.col(k) for k in keys])
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int, most: int = 1000) -> DataFrame:
+    """Hashes (`_hash`) of keys with about ``hot_rows`` rows or more, by a frequent-items sketch.
+
+    The sketch needs one pass over the key columns, no shuffle of rows, and returns at most ``most`` keys.
+    """
+    top = rows.select(F.xxhash64(*keys).alias("_hash")).agg(F.expr(f"approx_top_k(_hash, {most}, {10 * most})").alias("top"))
+    return top.select(F.explode("top").alias("t")).where(F.col("t.count") >= hot_rows).select(F.col("t.item").alias("_hash"))
+
+
 def flag_duplicate_locations(
     locations: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     order_col: str = "location_ping_id",
     bucket_chars: int = 3,
+    hot_rows: int = 100_000,
 ) -> DataFrame:
     """Keep every row; number and flag the repeats of ``keys``.
 
@@ -84,41 +94,40 @@ def flag_duplicate_locations(
     ``first_instance`` mark row 1; ``has_dups`` marks every row of a key with
     more than one row.
 
-    A key can be very hot (untimed pings, placeholder vehicle ids), so rows are
-    not numbered in one window per key.  They are numbered within
-    (key, first ``bucket_chars`` characters of ``order_col``): the prefix is
-    monotone in the ordering, so a key's global number is its number inside
-    the bucket plus the sizes of the key's earlier buckets.  With random row
-    ids a hot key is spread over up to 16**bucket_chars tasks; the per-bucket
-    sizes are a small table that is windowed per key and joined back on the
-    partitioning the first window already produced.
+    One window per key numbers all rows in one shuffle.  A few keys can be very
+    hot (untimed pings, placeholder vehicle ids).  Keys that a sketch counts at
+    ``hot_rows`` or more are cut by the first ``bucket_chars`` characters of
+    ``order_col``: the prefix is monotone in the ordering, so a key's global
+    number is its number inside the bucket plus the sizes of the key's earlier
+    buckets.  With random row ids a hot key is spread over up to
+    16**bucket_chars tasks.  A key that the sketch misses is numbered right, in one task.
     """
     key = _key_struct(keys)
     base_cols = list(locations.columns)
-    keyed = locations.withColumn("_key", key).withColumn("_bucket", F.substring(F.col(order_col), 1, bucket_chars))
-    local = keyed.withColumn(
-        "_local_num", F.row_number().over(Window.partitionBy("_key", "_bucket").orderBy(order_col))
-    )
-    # Bucket sizes by hash aggregation (partial per task, no sort), then
-    # running offsets over each key's few buckets.
+    hot = hot_keys(locations, keys, hot_rows).withColumn("_hot", F.lit(True))
+    # At most a thousand hashes, by the sketch's bound.
+    keyed = locations.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left").withColumn("_key", key)
+    keyed = keyed.withColumn("_bucket", F.when(F.col("_hot"), F.substring(F.col(order_col), 1, bucket_chars)).otherwise(""))
+    local = Window.partitionBy("_key", "_bucket")
+    numbered = keyed.withColumn("_local_num", F.row_number().over(local.orderBy(order_col))).withColumn("_local_rows", F.count(F.lit(1)).over(local))
+
+    # Only hot keys have sizes of buckets to add up.
     per_key = Window.partitionBy("_key").orderBy("_bucket")
     offsets = (
-        keyed.groupBy("_key", "_bucket")
+        keyed.where("_hot")
+        .groupBy("_key", "_bucket")
         .agg(F.count(F.lit(1)).alias("_bucket_rows"))
-        .withColumn(
-            "_offset",
-            F.coalesce(F.sum("_bucket_rows").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
+        .withColumn("_offset", F.sum("_bucket_rows").over(per_key) - F.col("_bucket_rows"))
         .withColumn("_key_rows", F.sum("_bucket_rows").over(Window.partitionBy("_key")))
         .select("_key", "_bucket", "_offset", "_key_rows")
     )
-    row_num = (F.col("_offset") + F.col("_local_num")).cast("bigint")
-    return local.join(offsets, ["_key", "_bucket"]).select(
+    row_num = (F.coalesce("_offset", F.lit(0)) + F.col("_local_num")).cast("bigint")
+    return numbered.join(offsets, ["_key", "_bucket"], "left").select(
         *base_cols,
         row_num.alias("_row_num"),
         (row_num == 1).alias("is_valid"),
         (row_num == 1).alias("first_instance"),
-        (F.col("_key_rows") > 1).alias("has_dups"),
+        (F.coalesce("_key_rows", "_local_rows") > 1).alias("has_dups"),
     )
 
 
