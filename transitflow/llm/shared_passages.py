@@ -1,6 +1,6 @@
 """Remove passages that an earlier document has already, by comparing windows of words.
 
-Documents are indexed by the five-word seed with the smallest hash of each 13-word window, so equal
+Documents are indexed by the seven-word seed with the smallest hash of each 13-word window, so equal
 windows always have the same seed. Where a document's seeds also stand in another one, each window of
 the stretch is compared as a whole.
 """
@@ -17,7 +17,8 @@ from transitflow.llm.batches import map_rows
 from transitflow.llm.wordhash import combine, hash_words, text_slices
 
 WINDOW = 13
-SEED = 5
+#: Shorter seeds meet by chance more often, longer ones are more for each text.
+SEED = 7
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
