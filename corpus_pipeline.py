@@ -16,43 +16,60 @@ from transitflow.llm.staging import staged
 from transitflow.plans.tables import table_path
 
 
-#: The key that each stage gives its rows, as ids of documents can be null or repeated.
-ROW = "_row"
-
-
-def keyed(docs: DataFrame) -> DataFrame:
-    """Store the rows with a key of their own, so that every later read finds the same keys."""
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+def free_name(name: str, docs: DataFrame) -> str:
+    """`name`, with underscores before it as long as `docs` has such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Give each row a key of its own, as ids of documents can be null or repeated; every later read finds the same keys.
+
+    Returns the rows and the key's name. In a table as it was read from files, the key tells the file and the row's
+    place in it. Any other rows are stored with their keys.
+    """
+    key, file, place = (free_name(name, docs) for name in ("_row", "_file", "_place"))
+    if docs._jdf.queryExecution().analyzed().children().nonEmpty() or not docs.inputFiles():
+        return staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+    path = F.col("_metadata.file_path")
+    names = sorted(row[0] for row in docs.select(path).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), f"{key} long, {file} string")
+    places = docs.select("*", path.alias(file), F.col("_metadata.row_index").alias(place))
+    joined = places.join(numbers, file)
+    return joined.select(*[places[c] for c in docs.columns], (F.shiftleft(numbers[key], 40) + places[place]).alias(key)), key
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rows = keyed(docs)
-    measured = staged(text_measures(rows.select(ROW, "text")).drop("text"), "text-measures")
-    return rows.join(judge_measured(measured).where("kept").select(ROW), ROW, "left_semi").select(docs.columns)
+    rows, key = keyed(docs)
+    measured = staged(text_measures(rows.select(key, "text")).drop("text"), "text-measures")
+    return rows.join(judge_measured(measured).where("kept").select(key), key, "left_semi").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, nulls last."""
-    rows = keyed(docs)
-    groups = near_duplicates(rows, key=ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
+    rows, key = keyed(docs)
+    groups = near_duplicates(rows, key=key).select(key, "component_id").join(rows.select(key, "doc_id"), key)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
+    return rows.join(first.select(f"first.{key}"), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    rows = keyed(docs)
-    copies = find_benchmark_copies(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), key=ROW)
-    return rows.join(copies.select(ROW), ROW, "left_anti").select(docs.columns)
+    rows, key = keyed(docs)
+    copies = find_benchmark_copies(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), key=key)
+    return rows.join(copies.select(key), key, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    rows = keyed(docs)
-    found = find_personal_data(rows, key=ROW).where(F.size("spans") > 0).select(ROW, "spans")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    hidden = rows.join(found, ROW, "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    rows, key = keyed(docs)
+    spans = free_name("spans", docs)
+    found = find_personal_data(rows, key=key).where(F.size("spans") > 0).select(key, F.col("spans").alias(spans))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(spans)))
+    hidden = rows.join(found, key, "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return hidden.select(docs.columns)
 
 
