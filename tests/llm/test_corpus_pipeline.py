@@ -55,3 +55,26 @@ def test_each_row_is_encoded(spark, tmp_path):
     found = pipeline.encode_for_training(spark, docs, str(tmp_path)).collect()
     assert Counter(r["doc_id"] for r in found) == {None: 1, 5: 3}
     assert len({r["decoded_sha256"] for r in found}) == 3
+
+
+def test_the_whole_pipeline_on_documents_with_clashing_columns(spark, tmp_path):
+    # Made-up documents: good ones, copies, a benchmark passage, an address and noise.
+    spark.createDataFrame([(1, prose(99, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [*[(k, prose(k)) for k in range(10, 40)], (None, prose(50)), (60, prose(10)), (61, f"{prose(3)} {prose(99, 30)}"), (62, f"{prose(62)} a@mail.example.com"), (63, "too short"), (None, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _row long, spans string, _file string, _place int, __row int"
+    docs = spark.createDataFrame([(k, text, "en", "web", len(text or ""), 7, "own", "f", 1, 2) for k, text in texts], schema)
+    docs.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    found = pipeline.run(spark, str(tmp_path)).collect()
+    assert Counter(r["doc_id"] for r in found) == Counter([*range(10, 40), None, 62])
+    stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in pipeline.STAGES[:-1]:
+        assert stage(spark, stored, str(tmp_path)).columns == docs.columns, name
+    rows, key = pipeline.keyed(stored)
+    assert rows.select(key).distinct().count() == len(texts)
+    assert rows.orderBy(key).collect() == rows.orderBy(key).collect()
+
+
+def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    assert pipeline.run(spark, str(tmp_path)).count() == 0
