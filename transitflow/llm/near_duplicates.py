@@ -167,7 +167,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sizes = staged(map_rows(rows, columns, f"key {kind}, size bigint, print bigint", measure), "set-sizes")
     classes = sizes.where("size > 0").groupBy("print").agg(F.min("key").alias("node"))
 
-    signed = map_rows(rows, columns, f"value bigint, node {kind}", sign)
+    # Sent once: the grouping and the join both read the same shuffled rows.
+    signed = map_rows(rows, columns, f"value bigint, node {kind}", sign).repartition("value")
     first = signed.groupBy("value").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("value")
     members = staged(signed.join(first, "value").join(classes.select("node"), "node", "left_semi"), "signatures")
     shared = members.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("value")

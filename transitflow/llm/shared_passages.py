@@ -1,6 +1,6 @@
 """Remove passages that an earlier document has already, by comparing windows of words.
 
-Documents are indexed by the seven-word seed with the smallest hash of each 13-word window, so equal
+Documents are indexed by the five-word seed with the smallest hash of each 13-word window, so equal
 windows always have the same seed. Where a document's seeds also stand in another one, each window of
 the stretch is compared as a whole.
 """
@@ -17,8 +17,7 @@ from transitflow.llm.batches import map_rows
 from transitflow.llm.wordhash import combine, hash_words, text_slices
 
 WINDOW = 13
-#: Shorter seeds meet by chance more often, longer ones are more for each text.
-SEED = 7
+SEED = 5
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -73,8 +72,10 @@ def _unpacked(packed: pa.Array) -> pa.Array:
 
 def _shared_values(pairs: DataFrame, key: str) -> DataFrame:
     """For each key, the values that stand in its rows and in those of others, with the first key."""
-    known = pairs.groupBy("value").agg(F.min(key).alias("first"), F.max(key).alias("last")).where("first < last").select("value", "first")
-    return pairs.join(known, "value")
+    # Sent once: the grouping and the join both read the same shuffled rows.
+    dealt = pairs.repartition("value")
+    known = dealt.groupBy("value").agg(F.min(key).alias("first"), F.max(key).alias("last")).where("first < last").select("value", "first")
+    return dealt.join(known, "value")
 
 
 def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
