@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,16 @@ def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
 
     Returns the rows and the key's name. In a table as it was read from files, the key tells the file and the row's
     place in it. Any other rows are stored with their keys.
+
+    Stages store what they decide by key before they join it, so that a table small enough is sent to the texts.
     """
     key, file, place = (free_name(name, docs) for name in ("_row", "_file", "_place"))
     if docs._jdf.queryExecution().analyzed().children().nonEmpty() or not docs.inputFiles():
         return staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
     path = F.col("_metadata.file_path")
     names = sorted(row[0] for row in docs.select(path).distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), f"{key} long, {file} string")
+    # As an Arrow table its size is known, so it is sent to the rows, not they to it.
+    numbers = docs.sparkSession.createDataFrame(pa.table({key: pa.array(range(len(names)), pa.int64()), file: pa.array(names, pa.string())}))
     places = docs.select("*", path.alias(file), F.col("_metadata.row_index").alias(place))
     joined = places.join(numbers, file)
     return joined.select(*[places[c] for c in docs.columns], (F.shiftleft(numbers[key], 40) + places[place]).alias(key)), key
@@ -45,7 +49,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that the quality rules reject."""
     rows, key = keyed(docs)
     measured = staged(text_measures(rows.select(key, "text")).drop("text"), "text-measures")
-    return rows.join(judge_measured(measured).where("kept").select(key), key, "left_semi").select(docs.columns)
+    kept = staged(judge_measured(measured).where("kept").select(key), "kept-rows")
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,21 +58,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows, key = keyed(docs)
     groups = near_duplicates(rows, key=key).select(key, "component_id").join(rows.select(key, "doc_id"), key)
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
-    return rows.join(first.select(f"first.{key}"), key, "left_semi").select(docs.columns)
+    return rows.join(staged(first.select(f"first.{key}"), "first-rows"), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
     rows, key = keyed(docs)
     copies = find_benchmark_copies(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), key=key)
-    return rows.join(copies.select(key), key, "left_anti").select(docs.columns)
+    return rows.join(staged(copies.select(key), "benchmark-copies"), key, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     rows, key = keyed(docs)
     spans = free_name("spans", docs)
-    found = find_personal_data(rows, key=key).where(F.size("spans") > 0).select(key, F.col("spans").alias(spans))
+    found = staged(find_personal_data(rows, key=key).where(F.size("spans") > 0).select(key, F.col("spans").alias(spans)), "personal-data")
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(spans)))
     hidden = rows.join(found, key, "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return hidden.select(docs.columns)
