@@ -15,7 +15,7 @@ from transitflow.llm.bpe import decode_ids, encode_texts
 from transitflow.llm.decontamination import PassageIndex, find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
 from transitflow.llm.licenses import TEMPLATES, scan_licenses
-from transitflow.llm.near_duplicates import near_duplicates
+from transitflow.llm.near_duplicates import near_duplicates, pairs_around
 from transitflow.llm.personal_data import find_formats, find_personal_data, redact
 from transitflow.llm.pitman_yor import fit_pitman_yor, sample_tables, score_texts
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
@@ -141,6 +141,38 @@ def test_near_duplicates_equal_brute_force(rows, words, percent):
     assert found == {key: (len(sets[key]), group[key]) for key in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_no_similar_pair_around_a_centre_is_lost(spark, percent):
+    chosen, sets, around = random.Random(percent), {}, []
+    for hub in range(0, 3000, 100):  # texts made from one base by few kinds of changes, so that many changes recur
+        base = set(range(chosen.randrange(10, 60)))
+        for node in range(hub, hub + 25):
+            lost = set(chosen.sample(sorted(base), chosen.randrange(len(base) // 3)))
+            sets[node] = (base - lost) | {chosen.randrange(100, 130) for _ in range(chosen.randrange(8))}
+            around += [(hub, node, node)] * (node > hub)
+    near, pairs = pairs_around(
+        spark.createDataFrame(around, "hub long, node long, component long"),
+        spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "node long, grams array<long>"),
+        percent,
+    )
+    near, pairs = ({tuple(sorted(row)) for row in found.collect()} for found in (near, pairs))
+    similar = {(a, b) for a in sets for b in range(a + 1, a // 100 * 100 + 25) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert near == {(a, b) for a, b in similar if a % 100 == 0}
+    assert {(a, b) for a, b in similar if a % 100 and not {(a // 100 * 100, a), (a // 100 * 100, b)} <= near} <= pairs
+
+
+def test_a_group_of_almost_similar_texts_makes_few_pairs(spark):
+    chosen, texts = random.Random(1), 800
+    sets = [(0, list(range(150)))]
+    for node in range(1, texts + 1):  # each differs from text 0 by just more than similar texts do
+        lost = set(chosen.sample(range(150), 14))
+        sets.append((node, [g for g in range(150) if g not in lost] + [1000 * node + k for k in range(14)]))
+    around = spark.createDataFrame([(0, node, node) for node in range(1, texts + 1)], "hub long, node long, component long")
+    near, pairs = pairs_around(around, spark.createDataFrame(sets, "node long, grams array<long>"), 85)
+    assert near.isEmpty()
+    assert pairs.count() <= texts
+
+
 def test_shared_passages_equal_brute_force(rows):
     shared = prose(1, 30)
     texts = [*ODD, *[(10 + k, f"{prose(k + 5, 40)} {shared} {prose(k + 50, 20)}") for k in range(5)]]

@@ -131,9 +131,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     Two texts are linked if the Jaccard similarity of their sets of word n-grams (A-Z in lower case) is
     at least `percent` / 100. Texts without a word, null ones too, have no n-gram and no link. Rows
     with a null key are left out. No link between different texts is lost: equal sets count as
-    one, every other set is first compared with central texts it shares signatures with, and the
-    pairs left between different groups are compared one by one, but for those that the
-    n-grams found in one text alone rule out.
+    one, every other set is first compared with central texts it shares signatures with, and texts
+    left in different groups are compared if they differ from such a text in common n-grams.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
@@ -191,11 +190,14 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     none = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     links, tested = none, none
     groups = members.select("node", F.col("node").alias("component"), F.lit(0).alias("degree")).distinct()
+    # Each change to a text alters some of its signatures, so the text that others were made from shares most.
+    counts = members.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    central = staged(members.join(counts, "value").groupBy("node").agg(F.sum("n").alias("shared")), "central")
     for _ in range(_STAR_ROUNDS):
         # In each signature's group the text with most links is the hub; each other text outside the
         # hub's component is compared with the hub that it shares most signatures with.
-        placed = members.join(groups, "node")
-        hubs = placed.groupBy("value").agg(F.max(F.struct("degree", "node", "component")).alias("hub"))
+        placed = members.join(groups.join(central, "node"), "node")
+        hubs = placed.groupBy("value").agg(F.max(F.struct("degree", "shared", "node", "component")).alias("hub"))
         outside = placed.join(hubs, "value").where("component != hub.component").groupBy("node", F.col("hub.node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
         best = outside.select(F.col("node").alias("a"), "b", "n").join(tested, ["a", "b"], "left_anti").groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
         pairs = staged(best.select("a", "b"), "compared")
@@ -204,7 +206,7 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         groups = _grouped(members, links)
         if new.isEmpty():
             break
-    return links.union(staged(_compare(_open_pairs(members.join(groups, "node"), sets, percent), sets, percent), "links"))
+    return links.union(_open_links(members.join(groups.join(central, "node"), "node"), sets, percent))
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -214,16 +216,17 @@ def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
     return staged(members.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")), "groups")
 
 
-def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a signature and may be similar.
+def _open_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components whose texts share a signature.
 
     An n-gram found in no other text of these groups is missing from any partner. With u such n-grams
     in a set of x, a partner of y differs in at least 2 * u - x + y of them, while similar sets differ
     in at most (100 - percent) / (100 + percent) of x + y. Texts that fail this for every y are dropped
-    before pairs are made; most groups then have one component left.
+    first. The others are compared with the most central text of each of their groups, and with one
+    another by how they differ from it.
     """
     several = lambda rows: rows.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("value")
-    opened = staged(placed.join(several(placed), "value").select("value", "node", "component"), "open-groups")
+    opened = staged(placed.join(several(placed), "value").select("value", "node", "component", "shared"), "open-groups")
     grams = sets.join(opened.select("node").distinct(), "node", "left_semi").select("node", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     alone = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).where("texts = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
     sizes = sets.select("node", F.size("grams").alias("size")).join(alone, "node", "left").fillna(0, ["alone"])
@@ -233,9 +236,46 @@ def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     partner = F.greatest(F.col("least"), F.col("size") * percent / 100)
     fits = 2 * F.col("alone") - F.col("size") + partner <= (F.col("size") + partner) * (100 - percent) / (100 + percent)
     smallest = sized.groupBy("value").agg(F.min("size").alias("least"))
-    able = staged(sized.join(smallest, "value").where(fits).drop("least"), "able")
+    able = staged(sized.join(smallest, "value").where(fits).select("value", "node", "component", "shared"), "able")
     able = able.join(several(able), "value")
-    a, b = (able.select("value", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "alone")]) for side in "ab")
-    most = (F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent)
-    apart = F.greatest(2 * F.col("alone_a") - F.col("size_a") + F.col("size_b"), 2 * F.col("alone_b") - F.col("size_b") + F.col("size_a"))
-    return a.join(b, "value").where((F.col("component_a") < F.col("component_b")) & (apart <= most)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    hubs = able.groupBy("value").agg(F.max(F.struct("shared", "node")).alias("hub"))
+    around = able.join(hubs, "value").select(F.col("hub.node").alias("hub"), "node", "component").where("node != hub").distinct()
+    near, pairs = pairs_around(around, sets, percent)
+    return near.union(staged(_compare(pairs, sets, percent), "links"))
+
+
+def pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) of each `hub` with its texts `node`, and pairs of its texts to compare.
+
+    Any two similar texts of one hub are both linked with it, have one component, or are such a pair.
+
+    Let a = 100 + percent and b = 100 - percent. Sets x and y are similar if a * |x ^ y| <= b * (|x| + |y|),
+    where ^ is the symmetric difference. With X = x ^ hub, Y = y ^ hub and the excess e(x) = a * |X| - b * |x|,
+    that is 2 * a * |X & Y| >= e(x) + e(y). If the sum is not above 0, both are similar to the hub, which
+    links them. So one of any other pair is far from the hub, and X and Y have elements in common. With
+    the elements in one order, rare ones first, the first common one has enough elements after it in
+    both; only elements for which this is possible are joined.
+    """
+    a, b = 100 + percent, 100 - percent
+    centres = sets.select(F.col("node").alias("hub"), F.col("grams").alias("centre"))
+    apart = F.concat(F.array_except("grams", "centre"), F.array_except("centre", "grams"))
+    differences = around.join(sets, "node").join(centres, "hub").select("hub", "node", "component", F.size("grams").alias("size"), F.size("centre").alias("centre"), apart.alias("apart"))
+    excess = a * F.size("apart") - b * F.col("size")
+    measured = staged(differences.select("hub", "node", "component", "apart", excess.alias("excess"), (excess > b * F.col("centre")).alias("far")), "differences")
+    near = measured.where("not far").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+    bounds = measured.groupBy("hub").agg(F.min("excess").alias("least"), F.min(F.when(F.col("far"), F.col("excess"))).alias("least_far")).where("least_far is not null")
+    elements = measured.join(bounds, "hub").select("hub", "node", F.explode("apart").alias("element"))
+    texts = elements.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("texts"))
+    ordered = elements.join(texts, ["hub", "element"]).groupBy("hub", "node").agg(F.sort_array(F.collect_list(F.struct("texts", "element"))).alias("ordered"))
+    placed = ordered.join(measured.drop("apart"), ["hub", "node"]).join(bounds, "hub").select("*", F.posexplode("ordered").alias("place", "at"))
+    # `left`: how many elements there are from this one on.
+    left = placed.select("hub", "node", "component", "excess", "far", "least", "least_far", F.col("at.element").alias("element"), "at.texts", (F.size("ordered") - F.col("place")).alias("left"))
+    shared = staged(left.where((F.col("texts") > 1) & (2 * a * F.col("left") >= F.col("excess") + F.when(F.col("far"), F.col("least")).otherwise(F.col("least_far")))), "shared-differences")
+    columns = ("node", "component", "excess", "left")
+    x = shared.where("far").select("hub", "element", *[F.col(c).alias(f"{c}_x") for c in columns])
+    y = shared.where(2 * a * F.col("left") >= F.col("excess") + F.col("least_far")).select("hub", "element", *[F.col(c).alias(f"{c}_y") for c in columns])
+    enough = 2 * a * F.least("left_x", "left_y") >= F.col("excess_x") + F.col("excess_y")
+    pairs = x.join(y, ["hub", "element"]).where((F.col("component_x") != F.col("component_y")) & enough)
+    pairs = pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
+    return near, pairs
