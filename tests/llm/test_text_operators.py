@@ -149,9 +149,9 @@ def test_no_similar_pair_around_a_centre_is_lost(spark, percent):
         for node in range(hub, hub + 25):
             lost = set(chosen.sample(sorted(base), chosen.randrange(len(base) // 3)))
             sets[node] = (base - lost) | {chosen.randrange(100, 130) for _ in range(chosen.randrange(8))}
-            around += [(hub, node, node)] * (node > hub)
+            around += [(hub, node, node, hub)] * (node > hub)
     near, pairs = pairs_around(
-        spark.createDataFrame(around, "hub long, node long, component long"),
+        spark.createDataFrame(around, "hub long, node long, component long, hub_component long"),
         spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "node long, grams array<long>"),
         percent,
     )
@@ -167,7 +167,7 @@ def test_a_group_of_almost_similar_texts_makes_few_pairs(spark):
     for node in range(1, texts + 1):  # each differs from text 0 by just more than similar texts do
         lost = set(chosen.sample(range(150), 14))
         sets.append((node, [g for g in range(150) if g not in lost] + [1000 * node + k for k in range(14)]))
-    around = spark.createDataFrame([(0, node, node) for node in range(1, texts + 1)], "hub long, node long, component long")
+    around = spark.createDataFrame([(0, node, node, 0) for node in range(1, texts + 1)], "hub long, node long, component long, hub_component long")
     near, pairs = pairs_around(around, spark.createDataFrame(sets, "node long, grams array<long>"), 85)
     assert near.isEmpty()
     assert pairs.count() <= texts

@@ -238,8 +238,8 @@ def _open_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     smallest = sized.groupBy("value").agg(F.min("size").alias("least"))
     able = staged(sized.join(smallest, "value").where(fits).select("value", "node", "component", "shared"), "able")
     able = able.join(several(able), "value")
-    hubs = able.groupBy("value").agg(F.max(F.struct("shared", "node")).alias("hub"))
-    around = able.join(hubs, "value").select(F.col("hub.node").alias("hub"), "node", "component").where("node != hub").distinct()
+    hubs = able.groupBy("value").agg(F.max(F.struct("shared", "node", "component")).alias("hub"))
+    around = able.join(hubs, "value").where("node != hub.node").select(F.col("hub.node").alias("hub"), "node", "component", F.col("hub.component").alias("hub_component")).distinct()
     near, pairs = pairs_around(around, sets, percent)
     return near.union(staged(_compare(pairs, sets, percent), "links"))
 
@@ -252,17 +252,21 @@ def pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
     Let a = 100 + percent and b = 100 - percent. Sets x and y are similar if a * |x ^ y| <= b * (|x| + |y|),
     where ^ is the symmetric difference. With X = x ^ hub, Y = y ^ hub and the excess e(x) = a * |X| - b * |x|,
     that is 2 * a * |X & Y| >= e(x) + e(y). If the sum is not above 0, both are similar to the hub, which
-    links them. So one of any other pair is far from the hub, and X and Y have elements in common. With
-    the elements in one order, rare ones first, the first common one has enough elements after it in
-    both; only elements for which this is possible are joined.
+    links them. Texts similar to the hub join its component, so one of any pair left is far from the hub
+    and outside its component, and X and Y have elements in common. With the elements in one order, rare
+    ones first, the first common one has enough elements after it in both; only elements for which this
+    is possible are joined.
     """
     a, b = 100 + percent, 100 - percent
     centres = sets.select(F.col("node").alias("hub"), F.col("grams").alias("centre"))
     apart = F.concat(F.array_except("grams", "centre"), F.array_except("centre", "grams"))
-    differences = around.join(sets, "node").join(centres, "hub").select("hub", "node", "component", F.size("grams").alias("size"), F.size("centre").alias("centre"), apart.alias("apart"))
+    differences = around.join(sets, "node").join(centres, "hub").select("hub", "node", "component", "hub_component", F.size("grams").alias("size"), F.size("centre").alias("centre"), apart.alias("apart"))
     excess = a * F.size("apart") - b * F.col("size")
-    measured = staged(differences.select("hub", "node", "component", "apart", excess.alias("excess"), (excess > b * F.col("centre")).alias("far")), "differences")
-    near = measured.where("not far").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    near = excess <= b * F.col("centre")
+    component = F.when(near, F.col("hub_component")).otherwise(F.col("component"))
+    measured = differences.select("hub", "node", component.alias("component"), "apart", excess.alias("excess"), near.alias("near"), (component != F.col("hub_component")).alias("far"))
+    measured = staged(measured, "differences")
+    near = measured.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
     bounds = measured.groupBy("hub").agg(F.min("excess").alias("least"), F.min(F.when(F.col("far"), F.col("excess"))).alias("least_far")).where("least_far is not null")
     elements = measured.join(bounds, "hub").select("hub", "node", F.explode("apart").alias("element"))
