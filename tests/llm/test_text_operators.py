@@ -144,15 +144,17 @@ def test_near_duplicates_equal_brute_force(rows, words, percent):
 @pytest.mark.parametrize("percent", [80, 85])
 def test_no_similar_pair_around_a_centre_is_lost(spark, percent):
     chosen, sets, around = random.Random(percent), {}, []
+    hashed = [random.Random(k).randrange(-(2**63), 2**63) for k in range(203)]  # n-grams are known by their hashes
     for hub in range(0, 3000, 100):  # texts made from one base by few kinds of changes, so that many changes recur
         base = set(range(chosen.randrange(10, 60)))
         for node in range(hub, hub + 25):
             lost = set(chosen.sample(sorted(base), chosen.randrange(len(base) // 3)))
-            sets[node] = (base - lost) | {chosen.randrange(100, 130) for _ in range(chosen.randrange(8))}
+            own = set(range(200, 203)) if node == hub else set()  # which all others lack
+            sets[node] = own | (base - lost) | {chosen.randrange(100, 130) for _ in range(chosen.randrange(8))}
             around += [(hub, node, node, hub)] * (node > hub)
     near, pairs = pairs_around(
         spark.createDataFrame(around, "hub long, node long, component long, hub_component long"),
-        spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "node long, grams array<long>"),
+        spark.createDataFrame([(k, [hashed[g] for g in v]) for k, v in sets.items()], "node long, grams array<long>"),
         percent,
     )
     near, pairs = ({tuple(sorted(row)) for row in found.collect()} for found in (near, pairs))
@@ -163,10 +165,10 @@ def test_no_similar_pair_around_a_centre_is_lost(spark, percent):
 
 def test_a_group_of_almost_similar_texts_makes_few_pairs(spark):
     chosen, texts = random.Random(1), 800
-    sets = [(0, list(range(150)))]
+    base = [chosen.randrange(2**63) for _ in range(150)]
+    sets = [(0, base)]
     for node in range(1, texts + 1):  # each differs from text 0 by just more than similar texts do
-        lost = set(chosen.sample(range(150), 14))
-        sets.append((node, [g for g in range(150) if g not in lost] + [1000 * node + k for k in range(14)]))
+        sets.append((node, chosen.sample(base, 136) + [chosen.randrange(2**63) for _ in range(14)]))
     around = spark.createDataFrame([(0, node, node, 0) for node in range(1, texts + 1)], "hub long, node long, component long, hub_component long")
     near, pairs = pairs_around(around, spark.createDataFrame(sets, "node long, grams array<long>"), 85)
     assert near.isEmpty()

@@ -25,6 +25,8 @@ from transitflow.operators.graph import connected_components
 _BAND = 1.3
 #: Rounds of comparing texts with hubs. They only save work: the pairs left over are all compared.
 _STAR_ROUNDS = 3
+#: Lowest of the bits that tell how common an n-gram is; the bits below are of its hash.
+_CLASS_AT = 58
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -258,24 +260,29 @@ def pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
     is possible are joined.
     """
     a, b = 100 + percent, 100 - percent
+    sets = _rare_first(sets.join(around.select(F.explode(F.array("hub", "node")).alias("node")).distinct(), "node"))
     centres = sets.select(F.col("node").alias("hub"), F.col("grams").alias("centre"))
-    apart = F.concat(F.array_except("grams", "centre"), F.array_except("centre", "grams"))
-    differences = around.join(sets, "node").join(centres, "hub").select("hub", "node", "component", "hub_component", F.size("grams").alias("size"), F.size("centre").alias("centre"), apart.alias("apart"))
+    # What most texts have, few lack: such an n-gram of the hub comes before those that most have and the hub lacks.
+    most = F.shiftright(F.array_max("centre"), _CLASS_AT)
+    lacked = lambda gram: F.when(F.shiftright(gram, _CLASS_AT) >= most - 1, F.greatest(most - 2, F.lit(1))).otherwise(most + 1)
+    lost = F.transform(F.array_except("centre", "grams"), lambda gram: F.shiftleft(lacked(gram), _CLASS_AT).bitwiseOR(gram.bitwiseAND((1 << _CLASS_AT) - 1)))
+    apart = F.concat(F.array_except("grams", "centre"), lost)
+    differences = around.join(sets, "node").join(centres, "hub").select("hub", "node", "component", "hub_component", F.size("grams").alias("size"), F.size("centre").alias("hub_size"), apart.alias("apart"))
     excess = a * F.size("apart") - b * F.col("size")
-    near = excess <= b * F.col("centre")
+    near = excess <= b * F.col("hub_size")
     component = F.when(near, F.col("hub_component")).otherwise(F.col("component"))
     measured = differences.select("hub", "node", component.alias("component"), "apart", excess.alias("excess"), near.alias("near"), (component != F.col("hub_component")).alias("far"))
     measured = staged(measured, "differences")
     near = measured.where("near").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
     bounds = measured.groupBy("hub").agg(F.min("excess").alias("least"), F.min(F.when(F.col("far"), F.col("excess"))).alias("least_far")).where("least_far is not null")
-    elements = measured.join(bounds, "hub").select("hub", "node", F.explode("apart").alias("element"))
-    texts = elements.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("texts"))
-    ordered = elements.join(texts, ["hub", "element"]).groupBy("hub", "node").agg(F.sort_array(F.collect_list(F.struct("texts", "element"))).alias("ordered"))
-    placed = ordered.join(measured.drop("apart"), ["hub", "node"]).join(bounds, "hub").select("*", F.posexplode("ordered").alias("place", "at"))
-    # `left`: how many elements there are from this one on.
-    left = placed.select("hub", "node", "component", "excess", "far", "least", "least_far", F.col("at.element").alias("element"), "at.texts", (F.size("ordered") - F.col("place")).alias("left"))
-    shared = staged(left.where((F.col("texts") > 1) & (2 * a * F.col("left") >= F.col("excess") + F.when(F.col("far"), F.col("least")).otherwise(F.col("least_far")))), "shared-differences")
+    # `left`: how many elements there are from one on. Numbers without class are of one text alone.
+    least = F.when(F.col("far"), F.col("least")).otherwise(F.col("least_far"))
+    needed = F.ceil((F.col("excess") + least) / (2 * a)).cast("int")
+    ordered = measured.join(bounds, "hub").withColumn("apart", F.sort_array("apart")).withColumn("needed", needed)
+    able = F.transform("apart", lambda element, place: F.struct(element.alias("element"), (F.size("apart") - place).alias("left")))
+    able = F.filter(able, lambda at: (at["left"] >= F.col("needed")) & (at["element"] >= 1 << _CLASS_AT))
+    shared = staged(ordered.select("hub", "node", "component", "excess", "far", "least_far", F.explode(able).alias("at")).select("*", "at.*").drop("at"), "shared-differences")
     columns = ("node", "component", "excess", "left")
     x = shared.where("far").select("hub", "element", *[F.col(c).alias(f"{c}_x") for c in columns])
     y = shared.where(2 * a * F.col("left") >= F.col("excess") + F.col("least_far")).select("hub", "element", *[F.col(c).alias(f"{c}_y") for c in columns])
@@ -283,3 +290,15 @@ def pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
     pairs = x.join(y, ["hub", "element"]).where((F.col("component_x") != F.col("component_y")) & enough)
     pairs = pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
     return near, pairs
+
+
+def _rare_first(sets: DataFrame) -> DataFrame:
+    """Sets with their n-grams numbered so that those in fewer of the sets come first.
+
+    The highest bits tell how many sets have an n-gram, as a power of two; they are 0 for one set alone.
+    """
+    grams = sets.select("node", F.explode("grams").alias("gram")).repartition("gram")
+    texts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"))
+    power = F.least(F.floor(F.log2("texts")), F.lit(30)).cast("bigint")
+    number = F.shiftleft(power, _CLASS_AT).bitwiseOR(F.shiftrightunsigned("gram", 64 - _CLASS_AT))
+    return grams.join(texts, "gram").groupBy("node").agg(F.collect_list(number).alias("grams"))
