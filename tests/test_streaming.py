@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from frames import compare, spark_comparable
 from transitflow.operators import alerts, locations, staging, summaries, trips, vehicles
 from transitflow.sources.archive import read_feed_archive
-from transitflow.streaming import jobs
+from transitflow.streaming import jobs, sources
 from transitflow.streaming.sinks import run_to_end
 
 
@@ -140,3 +142,15 @@ def test_upsert_log_replay_is_idempotent(spark, tmp_root, n):
     log.snapshot(spark, 1)
     log.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], "k string, v int"), 2)
     assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 7), ("c", 1)]
+
+
+def test_many_new_files_are_taken_in_several_micro_batches(spark, data_dir, tmp_root, monkeypatch):
+    rows = _feed(spark, data_dir, "vehicle_positions")
+    source, table = f"{tmp_root}/source", f"{tmp_root}/table"
+    rows.repartition(3).write.parquet(source)
+    size = sum(f.stat().st_size for f in Path(source.removeprefix("file:")).glob("*.parquet"))
+    monkeypatch.setattr(sources, "BATCH_BYTES", size // 2)
+    run_to_end(jobs.run_vehicle_latest_state(spark, source, table, f"{tmp_root}/ckpt"))
+    assert spark.read.parquet(table).select("_batch").distinct().count() > 1
+    key = ["base64url", "vehicle_id", "last_timestamp", "last_fetch", "pings"]
+    _same(jobs.read_vehicle_latest_state(spark, table).select(key), vehicles.vehicle_latest_state(rows).select(key))
