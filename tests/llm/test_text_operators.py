@@ -15,7 +15,7 @@ from transitflow.llm.bpe import decode_ids, encode_texts
 from transitflow.llm.decontamination import PassageIndex, find_benchmark_copies
 from transitflow.llm.language import fit_language_model, predict_languages
 from transitflow.llm.licenses import TEMPLATES, scan_licenses
-from transitflow.llm.near_duplicates import near_duplicates, pairs_around
+from transitflow.llm.near_duplicates import near_duplicates, pairs_around, shared_by_texts
 from transitflow.llm.personal_data import find_formats, find_personal_data, redact
 from transitflow.llm.pitman_yor import fit_pitman_yor, sample_tables, score_texts
 from transitflow.llm.quality_model import fit_quality_model, with_statistics
@@ -141,6 +141,23 @@ def test_near_duplicates_equal_brute_force(rows, words, percent):
     assert found == {key: (len(sets[key]), group[key]) for key in sets}
 
 
+def test_signatures_are_made_and_sent_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def sign(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    # Texts 0 to 99 share a signature with the next or the previous one; text 1 is a copy of text 0.
+    rows = [(node // 2, node) for node in range(100)] + [(1000 + node, node) for node in range(100)]
+    signed = spark.createDataFrame(rows, "value long, node long").mapInArrow(sign, "value long, node long")
+    classes = spark.createDataFrame([(node,) for node in range(100) if node != 1], "node long")
+    found = shared_by_texts(signed, classes).collect()
+    assert sorted(map(tuple, found)) == [(node // 2, node) for node in range(100) if node != 1]
+    assert made.value == len(rows)
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_no_similar_pair_around_a_centre_is_lost(spark, percent):
     chosen, sets, around = random.Random(percent), {}, []
