@@ -56,9 +56,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, nulls last."""
     rows, key = keyed(docs)
-    groups = near_duplicates(rows, key=key).select(key, "component_id").join(rows.select(key, "doc_id"), key)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
-    return rows.join(staged(first.select(f"first.{key}"), "first-rows"), key, "left_semi").select(docs.columns)
+    groups = staged(near_duplicates(rows, key=key).select(key, "component_id").join(rows.select(key, "doc_id"), key), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")
+    several = groups.groupBy("component_id").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").select("component_id", F.col(f"first.{key}").alias("kept"))
+    # Far fewer rows are dropped than kept, so their keys are the smaller table to send.
+    others = groups.join(staged(several, "first-rows"), "component_id").where(F.col(key) != F.col("kept")).select(key)
+    return rows.join(staged(others, "other-rows"), key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
